@@ -52,21 +52,19 @@ def resolve_revisions(log: DataFrame) -> DataFrame:
     )
 
 
-def _baseline_order() -> list:
+def _baseline_order(columns: list[str]) -> list:
     """Sort key whose minimum is a user's newest baseline row."""
+    stats = [c for c in ["event_count", "mean_amount", "stddev_amount", "max_amount"] if c in columns]
     return [
         (-F.unix_micros("window_end")).alias("neg_end"),
         (-F.unix_micros("window_start")).alias("neg_start"),
         (-F.col("batch_id")).alias("neg_batch"),
         (-F.unix_micros("inserted_at")).alias("neg_inserted"),
-        F.col("event_count").cast("long").alias("event_count"),
-        F.col("mean_amount"),
-        F.col("stddev_amount"),
-        F.col("max_amount"),
-        F.col("window_start"),
-        F.col("window_end"),
-        F.col("batch_id"),
-        F.col("inserted_at"),
+        *[F.col(c).cast("long").alias(c) if c == "event_count" else F.col(c) for c in stats],
+        F.col("window_start").alias("start"),
+        F.col("window_end").alias("end"),
+        F.col("batch_id").alias("batch"),
+        F.col("inserted_at").alias("inserted"),
     ]
 
 
@@ -79,16 +77,16 @@ def newest_per_user(rows: DataFrame) -> DataFrame:
     Works on raw log rows or on resolved rows and is associative, so applying it to
     micro-batches one after another gives the same result as applying it once.
     """
-    best = F.min(F.struct(*_baseline_order()))
+    best = F.min(F.struct(*_baseline_order(rows.columns)))
     return rows.groupBy("user_id").agg(best.alias("r")).select(
         "user_id",
-        F.col("r.window_start").alias("window_start"),
-        F.col("r.window_end").alias("window_end"),
+        F.col("r.start").alias("window_start"),
+        F.col("r.end").alias("window_end"),
         F.col("r.event_count").alias("event_count"),
         F.col("r.mean_amount").alias("mean_amount"),
         F.col("r.stddev_amount").alias("stddev_amount"),
-        F.col("r.batch_id").alias("batch_id"),
-        F.col("r.inserted_at").alias("inserted_at"),
+        F.col("r.batch").alias("batch_id"),
+        F.col("r.inserted").alias("inserted_at"),
     )
 
 
