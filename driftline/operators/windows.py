@@ -36,7 +36,8 @@ def window_stats(events: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("event_count"),
             F.avg(cfg.value).alias("mean_amount"),
-            F.stddev_samp(cfg.value).alias("stddev_amount"),
+            F.stddev_samp(cfg.value).alias("_stddev"),
+            F.min(cfg.value).alias("_min"),
             F.max(cfg.value).alias("max_amount"),
         )
         .select(
@@ -45,12 +46,17 @@ def window_stats(events: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
             F.col(cfg.key),
             "event_count",
             "mean_amount",
-            "stddev_amount",
+            exact_flat_stddev(F.col("_stddev"), F.col("_min"), F.col("max_amount")).alias("stddev_amount"),
             "max_amount",
         )
     )
 
 
+def exact_flat_stddev(stddev: Column, low: Column, high: Column) -> Column:
+    """The sample deviation, pinned to 0.0 when every value is equal."""
+    return F.when(stddev.isNotNull() & (low == high), F.lit(0.0)).otherwise(stddev)
+
+
 def current_window_end(time: Column, cfg: DetectorConfig = DEFAULT) -> Column:
     """End of the window that closes with the event's pane: the pane's end."""
     return shift(floor_to(time, cfg.slide_micros), cfg.slide_micros)
