@@ -15,13 +15,17 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
     Keeps ``msg_offset`` and ``msg_partition``; the JSON is parsed a single time with
     the declared payload schema and all checks are JVM-side column expressions.
+    The checked fields are produced by a generator (``inline`` of a one-element
+    array): a later filter on ``reason`` cannot be pushed below it, so Catalyst does
+    not inline the JSON parse into each branch of the checks.
     """
     parsed = messages.select(
         "msg_offset", "msg_partition", "msg_value",
         parse_payload(value_text(F.col("msg_value"))).alias("_payload"),
     )
     cols = decoded_columns(F.col("msg_value"), F.col("_payload"))
-    return parsed.select("msg_offset", "msg_partition", *[c.alias(n) for n, c in cols.items()])
+    checked = F.struct(*[c.alias(n) for n, c in cols.items()])
+    return parsed.select("msg_offset", "msg_partition", F.inline(F.array(checked)))
 
 
 def valid_events(classified: DataFrame) -> DataFrame:

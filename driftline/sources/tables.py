@@ -17,8 +17,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one stored table of a data folder, spread over the session's parallelism."""
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it yields fewer splits than cores.
+
+    A small table stored as one Parquet row group scans as a single task, which
+    would leave JSON parsing and window expansion on one core. Large inputs already
+    have at least one split per core and pass through unchanged. Filters and column
+    pruning still reach the scan below the exchange.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
