@@ -50,7 +50,7 @@ def unscored_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_score_messages(spark: SparkSession, data_dir: str, cfg: DetectorConfig = DEFAULT) -> DataFrame:
-    """Score a captured stretch of the topic in batch, prior-window mode: the reference
+    """Score a captured stretch of the topic in batch, prior-window mode: the batch
     result a continuous scorer must reproduce."""
     decoded = ingest.decode_messages(tables.messages(spark, data_dir)).withColumnRenamed("msg_offset", "event_id")
     scored = scoring.score_event_time(decoded, "prior", cfg)
