@@ -27,12 +27,14 @@ def window_stats(events: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
 
     ``event_count`` counts rows, NULL values included; the other statistics skip
     NULLs (all NULL when a window has no value; the deviation is NULL for one value).
-    Plans as Expand -> partial HashAggregate -> shuffle on (key, window) -> final
-    HashAggregate, so a hot key is spread over many windows and partitions.
+    Plans as Expand -> partial HashAggregate -> shuffle on (key, window_end) -> final
+    HashAggregate, so a hot key is spread over many windows and partitions, and the
+    output is already partitioned for a join on (key, window_end).
     """
     win = F.window(F.col(cfg.time), cfg.window, cfg.slide)
+    expanded = events.select(F.col(cfg.key), F.col(cfg.value), win["end"].alias("window_end"))
     return (
-        events.groupBy(win.alias("window"), F.col(cfg.key))
+        expanded.groupBy(F.col(cfg.key), F.col("window_end"))
         .agg(
             F.count(F.lit(1)).alias("event_count"),
             F.avg(cfg.value).alias("mean_amount"),
@@ -41,8 +43,8 @@ def window_stats(events: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
             F.max(cfg.value).alias("max_amount"),
         )
         .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            shift(F.col("window_end"), -cfg.window_micros).alias("window_start"),
+            F.col("window_end"),
             F.col(cfg.key),
             "event_count",
             "mean_amount",
