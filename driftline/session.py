@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC session time, adaptive execution with skew
-#: handling, and no web UI.
+#: handling, dynamic partition overwrite, the RocksDB state store (per-user window
+#: state off the JVM heap) and no web UI.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
