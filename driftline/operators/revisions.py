@@ -91,8 +91,12 @@ def newest_per_user(rows: DataFrame) -> DataFrame:
 
 
 def latest_baseline(log: DataFrame) -> DataFrame:
-    """One baseline per user: the current value of the user's newest stored window."""
-    return newest_per_user(resolve_revisions(log)).select(*BASELINE_COLUMNS)
+    """One baseline per user: the current value of the user's newest stored window.
+
+    The per-user order (newest window, then the revision order) picks the same row
+    as resolving every window first, in one aggregation over the raw log.
+    """
+    return newest_per_user(log).select(*BASELINE_COLUMNS)
 
 
 def latest_baseline_raw(log: DataFrame) -> DataFrame:

@@ -20,45 +20,60 @@ from driftline.sources import storage
 
 def partitioned_copy(rows: DataFrame, root: str, time_column: str, date_column: str, key: str = "user_id",
                      partitions: int | None = None) -> DataFrame:
-    """Write rows as a new version partitioned by the UTC date of ``time_column``, each
-    file sorted by key then newest time; returns the committed version."""
+    """Write rows as a date table partitioned by the UTC date of ``time_column``, each
+    file sorted by key then newest time; returns the table as read back."""
     dated = rows.withColumn(date_column, utc_date(F.col(time_column)))
-    storage.write_version(storage.clustered(dated, date_column, key, time_column, partitions), root, date_column)
-    return storage.read_current(rows.sparkSession, root)
+    storage.write_generations(storage.clustered(dated, date_column, key, time_column, partitions), root,
+                              date_column)
+    return storage.read_dated(rows.sparkSession, root)
 
 
-def compact(root: str, date_column: str, key: str, time_column: str, target_file_bytes: int = 512 << 20,
-            spark=None) -> DataFrame:
-    """Rewrite every date partition of a versioned table into few large files.
+def compact(root: str, date_column: str, key: str, time_column: str, max_files: int = 1,
+            target_file_bytes: int = 512 << 20, spark=None) -> DataFrame:
+    """Rewrite the date partitions of a date table that hold more than ``max_files``
+    files into few large files; other dates are left as they are.
 
-    The number of output tasks follows the current version's size on storage
-    (``target_file_bytes`` per task, read from file metadata, not by scanning), and
-    range partitioning on (date, key) keeps each date's rows in as few files as that
-    allows. The new version is visible only once complete.
+    The number of output tasks follows the rewritten dates' size on storage
+    (``target_file_bytes`` per task, from file metadata, not a scan), and range
+    partitioning on (date, key) keeps each date in as few files as that allows. The
+    new generations become visible together, in one manifest.
     """
     spark = spark or _active()
-    current = storage.read_current(spark, root)
-    size = storage.total_bytes(spark, storage.current_path(spark, root))
-    tasks = max(1, -(-size // target_file_bytes))
-    storage.write_version(storage.clustered(current, date_column, key, time_column, tasks), root, date_column)
-    return storage.read_current(spark, root)
+    manifest = storage.read_manifest(spark, root)
+    counts = storage.dated_file_counts(spark, root)
+    dates = sorted(d for d, n in counts.items() if n > max_files)
+    if dates:
+        size = sum(storage.total_bytes(spark, p) for p in storage.dated_paths(
+            root, {**manifest, "generations": {d: manifest["generations"][d] for d in dates}}))
+        tasks = max(1, -(-size // target_file_bytes))
+        current = storage.read_dated(spark, root, dates)
+        storage.write_generations(storage.clustered(current, date_column, key, time_column, tasks), root,
+                                  date_column)
+    return storage.read_dated(spark, root)
 
 
 def expire(root: str, date_column: str, time_column: str, as_of, keep: dt.timedelta = RETENTION,
            key: str = "user_id", spark=None) -> DataFrame:
     """Retention: keep rows with ``time_column >= as_of - keep``.
 
-    Date partitions wholly before the cutoff are not carried into the new version
-    (pruned at the scan by a date-partition filter); the partition holding the
-    cutoff is trimmed row by row; partitions after it are copied as they are.
-    Re-running with the same ``as_of`` yields the same rows.
+    Date partitions wholly before the cutoff are dropped from the table's manifest,
+    the partition holding the cutoff is rewritten without its expired rows, and
+    later partitions are not touched. Re-running with the same ``as_of`` yields the
+    same rows.
     """
     spark = spark or _active()
     cutoff = as_utc(as_of) - keep
-    current = storage.read_current(spark, root)
-    kept = current.where(F.col(date_column) >= F.lit(cutoff.date())).where(F.col(time_column) >= instant(cutoff))
-    storage.write_version(storage.clustered(kept, date_column, key, time_column), root, date_column)
-    return storage.read_current(spark, root)
+    day = cutoff.date()
+    live = storage.live_dates(spark, root)
+    expired = [d for d in live if dt.date.fromisoformat(d) < day]
+    if str(day) in live:
+        trimmed = storage.read_dated(spark, root, [day]).where(F.col(time_column) >= instant(cutoff))
+        storage.write_generations(storage.clustered(trimmed, date_column, key, time_column), root, date_column,
+                                  drop_dates=expired, replace_dates=[day])
+    elif expired:
+        storage.write_generations(spark.createDataFrame([], storage.read_dated(spark, root).schema), root,
+                                  date_column, drop_dates=expired)
+    return storage.read_dated(spark, root)
 
 
 def _active():

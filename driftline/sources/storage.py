@@ -1,20 +1,28 @@
-"""Writing and maintaining date-partitioned Parquet tables.
+"""Writing and maintaining Parquet tables.
 
-Two layouts are used:
+Three layouts are used:
 
 * A *plain* partitioned folder, for sinks whose partitions are replaced in place by
   dynamic partition overwrite (``write_partitions``): a replayed micro-batch or a
   re-run backfill rewrites exactly the partitions it covers.
-* A *versioned* table (``versions``/``read_current``/``write_version``): each
-  rewrite of the whole table (compaction, retention) lands in a new version folder
-  and becomes visible atomically when Spark commits the write (``_SUCCESS``).
-  Readers always see one complete version, never a mix. Old versions are left in
-  place for concurrent readers; removing them is an operator's decision.
+* A *date table with generations* (``write_generations``/``read_dated``): each
+  date partition holds numbered generations (``<date column>=D/gen=G``) and a
+  manifest log (``_manifest/NNNNNN.json``) names the current generation of every
+  live date. Rewriting a date (compaction, trimming at a retention cutoff) writes a
+  new generation; dropping a date removes it from the manifest. A new manifest is
+  created in one step, so readers see the old or the new state of each date, never
+  both or neither, and only the dates a job touches are rewritten. Files of
+  superseded generations are left for running readers; removing them is an
+  operator's decision.
+* A *versioned* small table (``versions``/``read_current``/``write_version``): each
+  rewrite lands in a new version folder, visible once Spark commits it.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +111,105 @@ def write_version(rows: DataFrame, root: str, partition_by: str | None = None) -
     return target
 
 
+# --- date tables with generations -------------------------------------------------
+
+MANIFEST = "_manifest"
+GENERATION = "gen"
+
+
+def _manifest_versions(spark: SparkSession, root: str) -> list[int]:
+    names = list_children(spark, f"{root}/{MANIFEST}")
+    return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+
+
+def read_manifest(spark: SparkSession, root: str) -> dict | None:
+    """The newest manifest: ``{"partition": column, "generations": {date: token}, "version": n}``."""
+    found = _manifest_versions(spark, root)
+    if not found:
+        return None
+    fs, hpath = _fs(spark, f"{root}/{MANIFEST}/{found[-1]:06d}.json")
+    stream = fs.open(hpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        text = "".join(iter(reader.readLine, None))
+    finally:
+        stream.close()
+    manifest = json.loads(text)
+    manifest["version"] = found[-1]
+    return manifest
+
+
+def _commit_manifest(spark: SparkSession, root: str, version: int, partition: str, generations: dict) -> None:
+    fs, hpath = _fs(spark, f"{root}/{MANIFEST}/{version:06d}.json")
+    out = fs.create(hpath, False)
+    try:
+        body = json.dumps({"partition": partition, "generations": dict(sorted(generations.items()))})
+        out.write(bytearray(body.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def dated_paths(root: str, manifest: dict) -> list[str]:
+    column = manifest["partition"]
+    return [f"{root}/{column}={d}/{GENERATION}={g}" for d, g in sorted(manifest["generations"].items())]
+
+
+def read_dated(spark: SparkSession, root: str, dates=None) -> DataFrame:
+    """The live rows of a date table (optionally only some dates, read by path)."""
+    manifest = read_manifest(spark, root)
+    if manifest is None:
+        raise FileNotFoundError(f"no manifest under {root}")
+    if dates is not None:
+        wanted = {str(d) for d in dates}
+        manifest = {**manifest, "generations": {d: g for d, g in manifest["generations"].items() if d in wanted}}
+    paths = dated_paths(root, manifest)
+    if not paths:
+        raise FileNotFoundError(f"no live partitions under {root}")
+    return spark.read.option("basePath", root).parquet(*paths).drop(GENERATION)
+
+
+def live_dates(spark: SparkSession, root: str) -> list[str]:
+    manifest = read_manifest(spark, root)
+    return sorted(manifest["generations"]) if manifest else []
+
+
+def dated_file_counts(spark: SparkSession, root: str) -> dict[str, int]:
+    """Number of data files in the live generation of each date."""
+    manifest = read_manifest(spark, root)
+    if manifest is None:
+        return {}
+    column = manifest["partition"]
+    return {
+        d: sum(1 for f in list_children(spark, f"{root}/{column}={d}/{GENERATION}={g}") if f.endswith(".parquet"))
+        for d, g in manifest["generations"].items()
+    }
+
+
+def write_generations(rows: DataFrame, root: str, date_column: str, drop_dates=(), replace_dates=()) -> None:
+    """Write rows as new generations of the dates they hold, drop ``drop_dates`` from the
+    table, and publish both in one new manifest. Existing files are never changed.
+    A date in ``replace_dates`` for which ``rows`` hold nothing is dropped too.
+
+    Every commit writes under a fresh generation token, so files of a failed attempt
+    never mix with a live generation; the dates written are found with one glob.
+    """
+    spark = rows.sparkSession
+    manifest = read_manifest(spark, root) or {"version": 0, "generations": {}, "partition": date_column}
+    version = manifest["version"] + 1
+    token = f"g{version:06d}{uuid.uuid4().hex[:8]}"
+    rows.withColumn(GENERATION, F.lit(token)).write.mode("append").partitionBy(date_column, GENERATION).parquet(root)
+    fs, pattern = _fs(spark, f"{root}/{date_column}=*/{GENERATION}={token}")
+    matches = fs.globStatus(pattern) or []
+    written = [m.getPath().getParent().getName().split("=", 1)[1] for m in matches]
+    generations = dict(manifest["generations"])
+    generations.update({d: token for d in written})
+    emptied = [str(d) for d in replace_dates if str(d) not in written]
+    for d in [*map(str, drop_dates), *emptied]:
+        generations.pop(d, None)
+    _commit_manifest(spark, root, version, date_column, generations)
+
+
 # --- layout -------------------------------------------------------------------------
 
 

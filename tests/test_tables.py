@@ -21,7 +21,10 @@ def test_partitioned_files_are_sorted_by_user_then_newest(spark, sf001, workdir)
     root = f"{workdir}/metrics"
     out = maintenance.partition_metric_log(spark, sf001, root)
     assert out.count() == tables.metric_log(spark, sf001).count()
-    for path in _files(storage.current_path(spark, root)):
+    manifest = storage.read_manifest(spark, root)
+    paths = storage.dated_paths(root, manifest)
+    assert len(paths) == len(storage.live_dates(spark, root)) > 1
+    for path in [f for p in paths for f in _files(p)]:
         t = pq.read_table(path, columns=["user_id", "window_start"]).to_pylist()
         keys = [(r["user_id"], -r["window_start"].timestamp()) for r in t]
         assert keys == sorted(keys)
@@ -29,14 +32,14 @@ def test_partitioned_files_are_sorted_by_user_then_newest(spark, sf001, workdir)
 
 def test_compaction_keeps_rows_and_cuts_files(spark, sf001, workdir):
     root = f"{workdir}/metrics"
-    before = maintenance.partition_metric_log(spark, sf001, root)
-    files_before = storage.count_files(spark, storage.current_path(spark, root))
-    after = maintenance.compact_metric_table(spark, sf001, root)
-    files_after = storage.count_files(spark, storage.current_path(spark, root))
-    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
-    assert storage.versions(spark, root) == [1, 2]
+    before = sorted(tuple(r) for r in maintenance.partition_metric_log(spark, sf001, root).collect())
+    files_before = storage.dated_file_counts(spark, root)
+    after = sorted(tuple(r) for r in maintenance.compact_metric_table(spark, sf001, root).collect())
+    files_after = storage.dated_file_counts(spark, root)
+    assert before == after
     assert sum(files_after.values()) < sum(files_before.values())
     assert max(files_after.values()) == 1
+    assert storage.read_manifest(spark, root)["version"] == 2
 
 
 def test_retention_drops_old_partitions_and_is_repeatable(spark, sf001, workdir):
@@ -47,8 +50,7 @@ def test_retention_drops_old_partitions_and_is_repeatable(spark, sf001, workdir)
     cutoff = as_of - dt.timedelta(days=7)
     assert first.where(F.col("window_start") < F.lit(cutoff)).count() == 0
     rows = sorted(tuple(r) for r in first.collect())
-    partitions = storage.count_files(spark, storage.current_path(spark, root))
-    assert min(partitions) == "metric_date=2025-03-03"
+    assert min(storage.live_dates(spark, root)) == "2025-03-03"
     second = maintenance.expire_metrics(spark, sf001, as_of, table_root=root)
     assert sorted(tuple(r) for r in second.collect()) == rows
 
