@@ -85,6 +85,14 @@ def _active():
 # --- micro-batch sinks ----------------------------------------------------------------
 
 
+def split_not_null(rows: DataFrame, required: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows meeting a table's NOT NULL columns, and the rows that would break them."""
+    complete = F.lit(True)
+    for name in required:
+        complete = complete & F.col(name).isNotNull()
+    return rows.where(complete), rows.where(~complete)
+
+
 def batch_id_ranges(log: DataFrame, chunks: int) -> list[tuple[int, int]]:
     """Split the batch ids of a log into ``chunks`` consecutive inclusive ranges.
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from driftline.config import DetectorConfig
 from driftline.functions.time import utc_date
 from driftline.operators.scoring import score_against_baseline
+from driftline.operators.tables import split_not_null
+from driftline.schemas import ANOMALY, required_columns
 from driftline.sources import storage
 from driftline.streaming.metrics import decoded_stream
 
@@ -17,15 +19,18 @@ ANOMALY_SINK = ["event_time", "user_id", "amount", "z_score", "window_mean", "wi
                 "location", "device_id", "msg_offset"]
 
 
-def scoring_batch_writer(snapshot_root: str, anomaly_path: str, cfg: DetectorConfig = DEFAULT):
+def scoring_batch_writer(snapshot_root: str, anomaly_path: str, cfg: DetectorConfig = DEFAULT,
+                         reject_path: str | None = None):
     """A ``foreachBatch`` function scoring one micro-batch of decoded events.
 
     Baselines come from the newest committed version of the per-user snapshot (its
     size follows the number of users, not the metric history). Events of users
     without a baseline are not scored. Flagged events are written under the trigger's
-    batch id, partitioned by event date, so a replay replaces them. Empty triggers
+    batch id, partitioned by event date, so a replay replaces them; rows that would
+    break the anomaly table's NOT NULL columns go to ``reject_path``. Empty triggers
     are skipped.
     """
+    required = required_columns(ANOMALY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -41,7 +46,10 @@ def scoring_batch_writer(snapshot_root: str, anomaly_path: str, cfg: DetectorCon
             .withColumn("event_date", utc_date(F.col("event_time")))
             .withColumn("batch_id", F.lit(batch_id))
         )
-        storage.write_partitions(flagged, anomaly_path, ["event_date", "batch_id"])
+        accepted, rejected = split_not_null(flagged, required)
+        storage.write_partitions(accepted, anomaly_path, ["event_date", "batch_id"])
+        if reject_path:
+            storage.write_partitions(rejected, reject_path, ["batch_id"])
 
     return write
 
@@ -52,7 +60,7 @@ def start_scoring(raw: DataFrame, snapshot_root: str, anomaly_path: str, checkpo
     """Start the stateless scoring query (append mode, no watermark)."""
     writer = (
         decoded_stream(raw).writeStream.outputMode("append")
-        .foreachBatch(scoring_batch_writer(snapshot_root, anomaly_path, cfg))
+        .foreachBatch(scoring_batch_writer(snapshot_root, anomaly_path, cfg, f"{anomaly_path}_rejects"))
         .option("checkpointLocation", checkpoint)
     )
     if name:
