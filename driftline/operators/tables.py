@@ -140,30 +140,34 @@ def distinct_anomalies(batch: DataFrame) -> DataFrame:
 
 def merge_revisions(batch: DataFrame, table: str) -> None:
     """Merge a micro-batch of metric revisions into a current-value table keyed by
-    (user_id, window_start) and partitioned by the UTC date of window_start.
-
-    Only the dates the batch touches are read (partition pruning), merged with the
-    batch by the revision order, materialised with ``checkpoint()`` and written back
-    with dynamic partition overwrite. Re-applying a batch leaves the table unchanged.
+    (user_id, window_start), partitioned by the UTC date of window_start and, inside
+    each date, by its hour.
+
+    Only the hours the batch touches are read (partition pruning through a semi-join
+    on the small set of touched hours), merged with the batch by the revision order,
+    materialised with ``checkpoint()`` and written back with dynamic partition
+    overwrite, so a 10-second trigger rewrites an hour, not a day. Re-applying a
+    batch leaves the table unchanged.
     """
     spark = batch.sparkSession
-    incoming = batch.withColumn("metric_date", utc_date(F.col("window_start")))
-    dates = incoming.select("metric_date").distinct()
+    incoming = _with_hour(batch)
+    touched = incoming.select("metric_date", "metric_hour").distinct()
     merged_input = incoming.select(*_MERGE_COLUMNS)
     if storage.has_data(spark, table):
-        stored = spark.read.parquet(table).join(dates, "metric_date", "left_semi").select(*_MERGE_COLUMNS)
-        merged_input = stored.unionByName(merged_input)
-    merged = (
-        revisions.resolve_revisions(merged_input)
-        .select(*_MERGE_COLUMNS[:-1])
-        .withColumn("metric_date", utc_date(F.col("window_start")))
-        .checkpoint()
+        stored = spark.read.parquet(table).join(touched, ["metric_date", "metric_hour"], "left_semi")
+        merged_input = stored.select(*_MERGE_COLUMNS).unionByName(merged_input)
+    merged = _with_hour(revisions.resolve_revisions(merged_input).select(*_MERGE_COLUMNS[:-2])).checkpoint()
+    storage.write_partitions(merged, table, ["metric_date", "metric_hour"])
+
+
+def _with_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("metric_date", utc_date(F.col("window_start"))).withColumn(
+        "metric_hour", (F.pmod(F.unix_micros("window_start"), F.lit(86_400_000_000)) / F.lit(3_600_000_000)).cast("int")
     )
-    storage.write_partitions(merged, table, ["metric_date"])
 
 
 _MERGE_COLUMNS = ["window_start", "window_end", "user_id", "event_count", "mean_amount", "stddev_amount",
-                  "max_amount", "batch_id", "inserted_at", "metric_date"]
+                  "max_amount", "batch_id", "inserted_at", "metric_date", "metric_hour"]
 
 
 def upsert_baselines(batch: DataFrame, snapshot_root: str) -> DataFrame:
