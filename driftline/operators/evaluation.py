@@ -15,7 +15,8 @@ DEFAULT_THRESHOLDS = (2.0, 2.5, 3.0, 3.5)
 
 
 def _cents(amount):
-    return F.round(amount * F.lit(100)).cast("long")
+    """Whole cents of an amount; NULL when out of range rather than an error."""
+    return F.round(amount * F.lit(100)).try_cast("long")
 
 
 def _valued(events: DataFrame) -> DataFrame:
