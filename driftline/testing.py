@@ -25,8 +25,7 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(value):
     if isinstance(value, dt.datetime):
-        if value.tzinfo is None:
-            value = value.replace(tzinfo=dt.timezone.utc)
+        # Spark returns naive datetimes in the local zone; DuckDB returns aware ones.
         return value.astimezone(dt.timezone.utc)
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
