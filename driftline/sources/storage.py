@@ -59,16 +59,6 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
-def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> dict[str, int]:
-    """Number of data files per immediate sub-folder (partition) of a table folder."""
-    out = {}
-    for child in list_children(spark, path):
-        if child.startswith(("_", ".")):
-            continue
-        out[child] = sum(1 for f in list_children(spark, f"{path}/{child}") if f.endswith(suffix))
-    return out
-
-
 # --- versioned tables ---------------------------------------------------------------
 
 
@@ -234,9 +224,3 @@ def write_partitions(rows: DataFrame, path: str, partition_by: list[str]) -> Non
         .partitionBy(*partition_by)
         .parquet(path)
     )
-
-
-def with_date(rows: DataFrame, name: str, time: Column) -> DataFrame:
-    from driftline.functions.time import utc_date
-
-    return rows.withColumn(name, utc_date(time))
