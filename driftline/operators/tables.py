@@ -160,6 +160,12 @@ def merge_revisions(batch: DataFrame, table: str) -> None:
     storage.write_partitions(merged, table, ["metric_date", "metric_hour"])
 
 
+def merged_table_schema(log: DataFrame):
+    """Schema of the merged current-value table built from a metric log."""
+    return _with_hour(revisions.resolve_revisions(log.withColumn("metric_date", F.lit(None)).withColumn(
+        "metric_hour", F.lit(None)).select(*_MERGE_COLUMNS)).select(*_MERGE_COLUMNS[:-2])).schema
+
+
 def _with_hour(rows: DataFrame) -> DataFrame:
     return rows.withColumn("metric_date", utc_date(F.col("window_start"))).withColumn(
         "metric_hour", (F.pmod(F.unix_micros("window_start"), F.lit(86_400_000_000)) / F.lit(3_600_000_000)).cast("int")

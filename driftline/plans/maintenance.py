@@ -15,7 +15,7 @@ from driftline.config import RETENTION, as_date
 from driftline.functions.time import MICROS_PER_DAY, utc_date, utc_day_start
 from driftline.operators import revisions, scoring, tables
 from driftline.operators.windows import DEFAULT, usable_events, window_stats
-from driftline.plans.clock import newest_instant
+from driftline.plans.clock import newest_instant, resolve_as_of
 from driftline.session import job_folder
 from driftline.sources import storage
 from driftline.sources import tables as stored
@@ -54,7 +54,7 @@ def expire_metrics(spark: SparkSession, data_dir: str, as_of=None, keep: dt.time
     ``as_of`` defaults to the newest window end of the log.
     """
     log = stored.metric_log(spark, data_dir)
-    when = as_of if as_of is not None else newest_instant(log, "window_end")
+    when = resolve_as_of(as_of, log, "window_end")
     if table_root is None:
         table_root = job_folder(spark, "metric_table")
         partition_metric_log(spark, data_dir, table_root)
@@ -69,7 +69,7 @@ def expire_anomalies(spark: SparkSession, data_dir: str, as_of=None, keep: dt.ti
     ``as_of`` defaults to the newest event time of the log.
     """
     log = stored.anomaly_log(spark, data_dir)
-    when = as_of if as_of is not None else newest_instant(log, "event_time")
+    when = resolve_as_of(as_of, log, "event_time")
     if table_root is None:
         table_root = job_folder(spark, "anomaly_table")
         partition_anomaly_log(spark, data_dir, table_root)
@@ -80,7 +80,7 @@ def expire_anomalies(spark: SparkSession, data_dir: str, as_of=None, keep: dt.ti
 def _date_range(spark: SparkSession, data_dir: str, from_date, to_date) -> tuple[dt.date, dt.date]:
     if from_date is None or to_date is None:
         newest = newest_instant(stored.events(spark, data_dir), "event_time")
-        day = newest.date()
+        day = (newest or dt.datetime.now(dt.timezone.utc)).date()
         return as_date(from_date) if from_date else day, as_date(to_date) if to_date else day
     return as_date(from_date), as_date(to_date)
 
@@ -112,7 +112,7 @@ def backfill_window_metrics(spark: SparkSession, data_dir: str, from_date=None,
     events = stored.events(spark, data_dir).where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
     rows = window_stats(usable_events(events)).withColumn("metric_date", utc_date(F.col("window_start")))
     storage.write_partitions(rows.where(_in_dates("metric_date", start, end)), table, ["metric_date"])
-    return spark.read.parquet(table).where(_in_dates("metric_date", start, end))
+    return storage.read_or_empty(spark, table, rows.schema).where(_in_dates("metric_date", start, end))
 
 
 def rescore_history(spark: SparkSession, data_dir: str, from_date=None, to_date=None,
@@ -136,8 +136,9 @@ def rescore_history(spark: SparkSession, data_dir: str, from_date=None, to_date=
         (F.col("event_time") >= F.timestamp_micros(F.unix_micros(lo) - F.lit(DEFAULT.window_micros)))
         & (F.col("event_time") < hi)
     )
-    storage.write_partitions(_flag_by_date(in_range, context), table, ["event_date"])
-    return spark.read.parquet(table).where(_in_dates("event_date", start, end))
+    flagged = _flag_by_date(in_range, context)
+    storage.write_partitions(flagged, table, ["event_date"])
+    return storage.read_or_empty(spark, table, flagged.schema).where(_in_dates("event_date", start, end))
 
 
 def _flag_by_date(events: DataFrame, baseline_events: DataFrame) -> DataFrame:

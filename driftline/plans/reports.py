@@ -6,6 +6,8 @@ the table read (see ``plans.clock``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +67,9 @@ def window_rollup(spark: SparkSession, data_dir: str, as_of=None, minutes: int =
 def _dashboard_clock(spark: SparkSession, data_dir: str, as_of):
     if as_of is not None:
         return as_of
-    return newest_of((tables.metric_log(spark, data_dir), "window_end"),
-                     (tables.anomaly_log(spark, data_dir), "event_time"))
+    found = newest_of((tables.metric_log(spark, data_dir), "window_end"),
+                      (tables.anomaly_log(spark, data_dir), "event_time"))
+    return found or dt.datetime.now(dt.timezone.utc)
 
 
 def overlay_series(spark: SparkSession, data_dir: str, as_of=None, minutes: int = 15) -> DataFrame:

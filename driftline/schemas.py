@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -96,6 +97,20 @@ ANOMALY = StructType(
     ]
 )
 
+#: Stored tables written by the streaming jobs (partition columns last).
+LANDED_TABLE = StructType(DECODED_EVENT.fields + [
+    StructField("event_date", DateType()), StructField("batch_id", IntegerType())])
+QUARANTINE_TABLE = StructType([
+    StructField("msg_offset", LongType()), StructField("msg_partition", IntegerType()),
+    StructField("raw_value", StringType()), StructField("reason", StringType()),
+    StructField("batch_id", IntegerType())])
+REVISION_TABLE = StructType([StructField(f.name, f.dataType) for f in WINDOW_METRICS.fields] + [
+    StructField("inserted_at", TimestampType()), StructField("metric_date", DateType()),
+    StructField("batch_id", IntegerType())])
+STREAM_ANOMALY_TABLE = StructType([StructField(f.name, f.dataType) for f in ANOMALY.fields] + [
+    StructField("msg_offset", LongType()), StructField("inserted_at", TimestampType()),
+    StructField("event_date", DateType()), StructField("batch_id", IntegerType())])
+
 METRIC_COLUMNS = [f.name for f in WINDOW_METRICS.fields]
 ANOMALY_COLUMNS = [f.name for f in ANOMALY.fields]
 LANDED_COLUMNS = [f.name for f in LANDED_EVENT.fields]

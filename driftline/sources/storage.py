@@ -26,6 +26,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{6})$")
 
@@ -48,6 +49,14 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet folder read with a known schema (partition columns included); an
+    empty or missing folder reads as no rows instead of failing schema inference."""
+    if not has_data(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether a table folder holds any partition or data file yet."""
     return any(not name.startswith(("_", ".")) for name in list_children(spark, path))
@@ -130,11 +139,13 @@ def read_manifest(spark: SparkSession, root: str) -> dict | None:
     return manifest
 
 
-def _commit_manifest(spark: SparkSession, root: str, version: int, partition: str, generations: dict) -> None:
+def _commit_manifest(spark: SparkSession, root: str, version: int, partition: str, generations: dict,
+                     schema: str) -> None:
     fs, hpath = _fs(spark, f"{root}/{MANIFEST}/{version:06d}.json")
     out = fs.create(hpath, False)
     try:
-        body = json.dumps({"partition": partition, "generations": dict(sorted(generations.items()))})
+        body = json.dumps({"partition": partition, "schema": schema,
+                           "generations": dict(sorted(generations.items()))})
         out.write(bytearray(body.encode("utf-8")))
     finally:
         out.close()
@@ -155,7 +166,7 @@ def read_dated(spark: SparkSession, root: str, dates=None) -> DataFrame:
         manifest = {**manifest, "generations": {d: g for d, g in manifest["generations"].items() if d in wanted}}
     paths = dated_paths(root, manifest)
     if not paths:
-        raise FileNotFoundError(f"no live partitions under {root}")
+        return spark.createDataFrame([], StructType.fromJson(json.loads(manifest["schema"])))
     return spark.read.option("basePath", root).parquet(*paths).drop(GENERATION)
 
 
@@ -197,7 +208,7 @@ def write_generations(rows: DataFrame, root: str, date_column: str, drop_dates=(
     emptied = [str(d) for d in replace_dates if str(d) not in written]
     for d in [*map(str, drop_dates), *emptied]:
         generations.pop(d, None)
-    _commit_manifest(spark, root, version, date_column, generations)
+    _commit_manifest(spark, root, version, date_column, generations, rows.schema.json())
 
 
 # --- layout -------------------------------------------------------------------------
