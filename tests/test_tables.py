@@ -104,3 +104,18 @@ def test_snapshot_persists_and_ignores_replays(spark, sf001, workdir):
     rows = sorted(tuple(r) for r in first.collect())
     again = sinks.upsert_latest_baselines(spark, sf001, root)
     assert sorted(tuple(r) for r in again.collect()) == rows
+
+
+def test_jobs_accept_empty_tables(spark, tiny, workdir):
+    from driftline.plans import detection, streams
+
+    folder = f"{workdir}/empty"
+    for name in ("tx_messages", "tx_events", "metric_log", "anomaly_log"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
+    assert maintenance.expire_metrics(spark, folder).count() == 0
+    assert maintenance.rescore_history(spark, folder).count() == 0
+    assert sinks.merge_window_metrics(spark, folder).count() == 0
+    assert sinks.upsert_latest_baselines(spark, folder).count() == 0
+    assert detection.score_events_current(spark, folder).count() == 0
+    assert streams.land_events(spark, folder).count() == 0
+    assert streams.stateful_stream_scoring(spark, folder).count() == 0
