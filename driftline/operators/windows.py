@@ -22,35 +22,43 @@ def usable_events(events: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame
     return events.where(usable_event(F.col(cfg.key), F.col(cfg.time), F.col(cfg.value)))
 
 
-def window_stats(events: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
+def window_stats(events: DataFrame, cfg: DetectorConfig = DEFAULT, streaming: bool = False) -> DataFrame:
     """Count, mean, sample standard deviation and maximum per key and sliding window.
 
     ``event_count`` counts rows, NULL values included; the other statistics skip
     NULLs (all NULL when a window has no value; the deviation is NULL for one value).
-    Plans as Expand -> partial HashAggregate -> shuffle on (key, window_end) -> final
-    HashAggregate, so a hot key is spread over many windows and partitions, and the
-    output is already partitioned for a join on (key, window_end).
+    A window whose values are all equal gets a deviation of exactly 0: merging
+    partial moments leaves rounding residue (about 1e-15) that would otherwise turn
+    a flat history into an arbitrary Z-score.
+
+    Plans as Expand -> partial HashAggregate -> one shuffle -> final HashAggregate,
+    so a hot key is spread over many windows and partitions. In batch the key is
+    (key, window_end), so the output is already partitioned for a join on it. A
+    stream groups by the window column itself: it carries the event-time watermark,
+    which closes windows, drops late rows for them and evicts their state.
     """
     win = F.window(F.col(cfg.time), cfg.window, cfg.slide)
-    expanded = events.select(F.col(cfg.key), F.col(cfg.value), win["end"].alias("window_end"))
-    return (
-        expanded.groupBy(F.col(cfg.key), F.col("window_end"))
-        .agg(
-            F.count(F.lit(1)).alias("event_count"),
-            F.avg(cfg.value).alias("mean_amount"),
-            F.stddev_samp(cfg.value).alias("_stddev"),
-            F.min(cfg.value).alias("_min"),
-            F.max(cfg.value).alias("max_amount"),
-        )
-        .select(
-            shift(F.col("window_end"), -cfg.window_micros).alias("window_start"),
-            F.col("window_end"),
-            F.col(cfg.key),
-            "event_count",
-            "mean_amount",
-            exact_flat_stddev(F.col("_stddev"), F.col("_min"), F.col("max_amount")).alias("stddev_amount"),
-            "max_amount",
-        )
+    stats = [
+        F.count(F.lit(1)).alias("event_count"),
+        F.avg(cfg.value).alias("mean_amount"),
+        F.stddev_samp(cfg.value).alias("_stddev"),
+        F.min(cfg.value).alias("_min"),
+        F.max(cfg.value).alias("max_amount"),
+    ]
+    if streaming:
+        grouped = events.groupBy(win.alias("window"), F.col(cfg.key)).agg(*stats).withColumn(
+            "window_end", F.col("window.end"))
+    else:
+        expanded = events.select(F.col(cfg.key), F.col(cfg.value), win["end"].alias("window_end"))
+        grouped = expanded.groupBy(F.col(cfg.key), F.col("window_end")).agg(*stats)
+    return grouped.select(
+        shift(F.col("window_end"), -cfg.window_micros).alias("window_start"),
+        F.col("window_end"),
+        F.col(cfg.key),
+        "event_count",
+        "mean_amount",
+        exact_flat_stddev(F.col("_stddev"), F.col("_min"), F.col("max_amount")).alias("stddev_amount"),
+        "max_amount",
     )
 
 
