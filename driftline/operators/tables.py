@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from driftline.config import RETENTION, as_utc
 from driftline.functions.time import instant, utc_date
 from driftline.operators import revisions
+from driftline.session import checkpoint_root
 from driftline.sources import storage
 
 
@@ -150,6 +151,7 @@ def merge_revisions(batch: DataFrame, table: str) -> None:
     batch leaves the table unchanged.
     """
     spark = batch.sparkSession
+    checkpoint_root(spark)
     incoming = _with_hour(batch)
     touched = incoming.select("metric_date", "metric_hour").distinct()
     merged_input = incoming.select(*_MERGE_COLUMNS)
