@@ -56,10 +56,15 @@ def decoded_columns(raw: Column, payload: Column) -> dict[str, Column]:
         | (F.trim(text) == "")
         | payload["_corrupt_record"].isNotNull()
         | ~F.is_valid_utf8(raw.cast("string"))
+        | ~text.rlike(r"\}[ \t\r\n]*$")
     )
-    no_user = user_type.isNull() | ~(
-        (user_type == "STRING") | user_type.rlike(_INTEGER_TYPES)
-    )
+    # A number such as 7.0 reads as an integral decimal; only its written token tells
+    # it apart from the integer 7, so the token is looked at for those rows alone.
+    integral = user_type.rlike(_INTEGER_TYPES) & F.when(
+        user_type.startswith("DECIMAL"),
+        ~F.coalesce(F.get_json_object(text, "$.user_id"), F.lit("")).rlike("[.eE]"),
+    ).otherwise(F.lit(True))
+    no_user = user_type.isNull() | ~((user_type == "STRING") | integral)
     bad_timestamp = (
         ts_type.isNull()
         | (ts_type != "STRING")

@@ -38,6 +38,10 @@ CASES = [
     ('{"user_id": "u", "timestamp": "2024-01-01T00:00:01Z", "amount": null}', "bad_amount"),
     ('{"user_id": "u", "timestamp": "2024-01-01T00:00:01Z"}', "bad_amount"),
     ('{"user_id": "u", "timestamp": "bad", "amount": "bad"}', "bad_timestamp"),
+    ('{"user_id": "u", "timestamp": "2024-01-01T00:00:01Z", "amount": 1.0} trailing', "not_json"),
+    ('{"user_id": 7.0, "timestamp": "2024-01-01T00:00:01Z", "amount": 1.0}', "no_user"),
+    ('{"user_id": 12345678901234567890, "timestamp": "2024-01-01T00:00:01Z", "amount": 1.0}', None),
+    ('  {"user_id": "u", "timestamp": "2024-01-01T00:00:01Z", "amount": 1.0}\n', None),
 ]
 
 
