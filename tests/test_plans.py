@@ -43,3 +43,25 @@ def test_window_statistics_aggregate_before_the_shuffle(spark, sf001):
     text = _formatted(baselines.window_metrics(spark, sf001))
     assert "Expand" in text and "partial_count" in text and "partial_avg" in text
     assert "ReadSchema: struct<user_id:string,event_time:timestamp,amount:double>" in text
+
+
+def test_hot_user_spreads_over_all_shuffle_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from driftline.operators import windows
+
+    # Made-up events for the test: user "hot" holds a third of 30,000 rows.
+    events = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("u"), (F.col("id") % 97).cast("string")))
+        .alias("user_id"),
+        F.timestamp_micros(F.lit(1_700_000_000_000_000) + F.col("id") * 1_000_000).alias("event_time"),
+        (F.col("id") % 50).cast("double").alias("amount"),
+    )
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        stats = windows.window_stats(events).where("user_id = 'hot'").select(F.spark_partition_id().alias("p"))
+        used = {r.p for r in stats.distinct().collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    assert len(used) == int(spark.conf.get("spark.sql.shuffle.partitions"))
