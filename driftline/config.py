@@ -45,6 +45,9 @@ class DetectorConfig:
     key: str = "user_id"
     time: str = "event_time"
     value: str = "amount"
+    #: Batch jobs aggregate each (key, pane) once before expanding to windows, so the
+    #: expansion grows with panes, not events (see ``operators.windows``).
+    pane_preaggregation: bool = True
 
     def __post_init__(self) -> None:
         size, slide = self.window_micros, self.slide_micros

@@ -37,6 +37,8 @@ def window_stats(events: DataFrame, cfg: DetectorConfig = DEFAULT, streaming: bo
     stream groups by the window column itself: it carries the event-time watermark,
     which closes windows, drops late rows for them and evicts their state.
     """
+    if cfg.pane_preaggregation and not streaming:
+        return pane_window_stats(events, cfg)
     win = F.window(F.col(cfg.time), cfg.window, cfg.slide)
     stats = [
         F.count(F.lit(1)).alias("event_count"),
@@ -62,6 +64,57 @@ def window_stats(events: DataFrame, cfg: DetectorConfig = DEFAULT, streaming: bo
     )
 
 
+def pane_window_stats(events: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
+    """The same statistics as ``window_stats``, computed from per-pane moments.
+
+    Each (key, pane) is aggregated once (count, value count, sum, minimum, maximum
+    and the pane's sum of squared deviations M2), and only these pane rows are
+    expanded to the ``size / slide`` windows that hold them. A window's M2 is the
+    sum of its panes' M2 plus the between-pane term ``sum(s_i^2 / n_i) - S^2 / N``;
+    the within-pane part comes from Spark's stable variance, so rounding grows only
+    with mean^2 / variance of the window. Flat windows are still exactly 0.
+
+    With about k events per key and pane this expands N / k rows instead of N, at
+    the price of one more shuffle (of pane rows).
+    """
+    slide = cfg.slide_micros
+    pane = F.floor(F.unix_micros(F.col(cfg.time)) / F.lit(slide)).cast("long")
+    value = F.col(cfg.value)
+    panes = events.groupBy(F.col(cfg.key), pane.alias("_pane")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(value).alias("_n"),
+        F.sum(value).alias("_s"),
+        (F.var_pop(value) * F.count(value)).alias("_m2"),
+        F.min(value).alias("_min"),
+        F.max(value).alias("_max"),
+    )
+    offsets = F.sequence(F.lit(1), F.lit(cfg.panes_per_window))
+    expanded = panes.select("*", F.explode(offsets).alias("_offset")).withColumn(
+        "window_end", F.timestamp_micros((F.col("_pane") + F.col("_offset")) * F.lit(slide))
+    )
+    between = F.when(F.col("_n") > 0, F.col("_m2") + F.col("_s") * F.col("_s") / F.col("_n"))
+    grouped = expanded.groupBy(F.col(cfg.key), "window_end").agg(
+        F.sum("_rows").alias("event_count"),
+        F.sum("_n").alias("_n"),
+        F.sum("_s").alias("_s"),
+        F.sum(between).alias("_q"),
+        F.min("_min").alias("_min"),
+        F.max("_max").alias("max_amount"),
+    )
+    n, total = F.col("_n"), F.col("_s")
+    m2 = F.greatest(F.col("_q") - total * total / n, F.lit(0.0))
+    stddev = F.when(n > 1, F.sqrt(m2 / (n - 1)))
+    return grouped.select(
+        shift(F.col("window_end"), -cfg.window_micros).alias("window_start"),
+        F.col("window_end"),
+        F.col(cfg.key),
+        F.col("event_count"),
+        F.when(n > 0, total / n).alias("mean_amount"),
+        exact_flat_stddev(stddev, F.col("_min"), F.col("max_amount")).alias("stddev_amount"),
+        "max_amount",
+    )
+
+
 def exact_flat_stddev(stddev: Column, low: Column, high: Column) -> Column:
     """The sample deviation, pinned to 0.0 when every value is equal."""
     return F.when(stddev.isNotNull() & (low == high), F.lit(0.0)).otherwise(stddev)

@@ -41,10 +41,21 @@ def test_batch_plans_have_no_python(spark, sf001):
 
 def test_window_statistics_aggregate_before_the_shuffle(spark, sf001):
     text = _formatted(baselines.window_metrics(spark, sf001))
-    assert "Expand" in text and "partial_count" in text and "partial_avg" in text
+    assert "Generate" in text and "partial_var_pop" in text
+    assert text.count("partial_sum") >= 2 and "hashpartitioning(user_id" in text
     assert "ReadSchema: struct<user_id:string,event_time:timestamp,amount:double>" in text
 
 
+def test_streaming_window_statistics_keep_the_watermarked_window(spark, sf001):
+    from driftline.operators import ingest, windows
+    from driftline.sources import tables
+
+    events = ingest.decode_messages(tables.messages(spark, sf001))
+    stats = windows.window_stats(events.withWatermark("event_time", "1 minute"), streaming=True)
+    text = _formatted(stats)
+    assert "Expand" in text and "window" in text
+
+
 def test_hot_user_spreads_over_all_shuffle_partitions(spark):
     from pyspark.sql import functions as F
 

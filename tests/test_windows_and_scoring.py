@@ -110,3 +110,19 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     assert len(one) == len(many)
     for a, b in zip(one, many):
         assert a[:2] == b[:2] and a[3] == b[3] and math.isclose(a[2], b[2], abs_tol=1e-9)
+
+
+def test_pane_moments_match_direct_statistics(spark, sf001, odd):
+    import dataclasses
+
+    from driftline.sources import tables
+    from driftline.testing import match_rows
+
+    for folder in (sf001, odd):
+        events = windows.usable_events(tables.events(spark, folder))
+        for base in (DetectorConfig(), WEEKLY):
+            direct = dataclasses.replace(base, pane_preaggregation=False)
+            panes = dataclasses.replace(base, pane_preaggregation=True)
+            a = [tuple(r) for r in windows.window_stats(events, direct).collect()]
+            b = [tuple(r) for r in windows.window_stats(events, panes).collect()]
+            assert match_rows(b, a, 1e-9) == ([], [])
