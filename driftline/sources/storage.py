@@ -71,14 +71,15 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 # --- versioned tables ---------------------------------------------------------------
 
 
+def _version_numbers(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of all version folders, committed or not, newest first."""
+    found = [_VERSION.match(name) for name in list_children(spark, root)]
+    return sorted((int(m.group(1)) for m in found if m), reverse=True)
+
+
 def versions(spark: SparkSession, root: str) -> list[int]:
     """Committed versions of a versioned table, oldest first."""
-    found = []
-    for name in list_children(spark, root):
-        match = _VERSION.match(name)
-        if match and exists(spark, f"{root}/{name}/_SUCCESS"):
-            found.append(int(match.group(1)))
-    return sorted(found)
+    return sorted(v for v in _version_numbers(spark, root) if exists(spark, f"{version_path(root, v)}/_SUCCESS"))
 
 
 def version_path(root: str, version: int) -> str:
@@ -86,8 +87,12 @@ def version_path(root: str, version: int) -> str:
 
 
 def current_path(spark: SparkSession, root: str) -> str | None:
-    found = versions(spark, root)
-    return version_path(root, found[-1]) if found else None
+    """The newest committed version, found by checking folders from the newest down."""
+    for version in _version_numbers(spark, root):
+        path = version_path(root, version)
+        if exists(spark, f"{path}/_SUCCESS"):
+            return path
+    return None
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
@@ -101,8 +106,8 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 def write_version(rows: DataFrame, root: str, partition_by: str | None = None) -> str:
     """Write ``rows`` as the next version; it becomes current when the write commits."""
     spark = rows.sparkSession
-    found = versions(spark, root)
-    target = version_path(root, (found[-1] + 1) if found else 1)
+    found = _version_numbers(spark, root)
+    target = version_path(root, (found[0] + 1) if found else 1)
     writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
