@@ -102,3 +102,20 @@ def test_publish_then_decode_round_trip(spark, sf001):
                                  "AND (amount IS NULL OR NOT isnan(amount))").count()
     text = published.select(F.get_json_object(F.col("msg_value").cast("string"), "$.timestamp").alias("t"))
     assert text.where(~F.col("t").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}\+00:00$")).count() == 0
+
+
+def test_published_messages_keep_each_user_in_one_partition(spark, sf001, workdir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from driftline.plans import ingest as ingest_jobs
+
+    out = f"{workdir}/published"
+    published = ingest_jobs.publish_events(spark, sf001, out)
+    assert published.count() == ingest.encode_events(tables.events(spark, sf001)).count()
+    files_per_key = {}
+    for path in glob.glob(f"{out}/*.parquet"):
+        for key in set(pq.read_table(path, columns=["msg_key"]).column("msg_key").to_pylist()):
+            files_per_key.setdefault(key, set()).add(path)
+    assert files_per_key and all(len(files) == 1 for files in files_per_key.values())
