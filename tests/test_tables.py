@@ -119,3 +119,29 @@ def test_jobs_accept_empty_tables(spark, tiny, workdir):
     assert detection.score_events_current(spark, folder).count() == 0
     assert streams.land_events(spark, folder).count() == 0
     assert streams.stateful_stream_scoring(spark, folder).count() == 0
+
+
+def test_readers_of_the_old_version_survive_compaction(spark, sf001, workdir):
+    root = f"{workdir}/metrics"
+    total = maintenance.partition_metric_log(spark, sf001, root).count()
+    reader = storage.read_dated(spark, root)
+    maintenance.compact_metric_table(spark, sf001, root)
+    assert reader.count() == total == storage.read_dated(spark, root).count()
+
+
+def test_rescore_replaces_only_its_dates(spark, sf001, workdir):
+    table = f"{workdir}/scored"
+    first = sorted(tuple(r) for r in maintenance.rescore_history(spark, sf001, "2025-03-10", "2025-03-10",
+                                                                 table=None).collect())
+    from driftline.functions.time import utc_date
+    from driftline.operators import scoring
+
+    events = tables.events(spark, sf001)
+    flagged = scoring.flagged_events(scoring.score_event_time(events, "current")).withColumn(
+        "event_date", utc_date(F.col("event_time")))
+    storage.write_partitions(flagged, table, ["event_date"])
+    other = sorted(tuple(r) for r in spark.read.parquet(table).where("event_date = '2025-03-09'").collect())
+    again = sorted(tuple(r) for r in maintenance.rescore_history(spark, sf001, "2025-03-10", "2025-03-10",
+                                                                 table=table).collect())
+    assert again == first
+    assert sorted(tuple(r) for r in spark.read.parquet(table).where("event_date = '2025-03-09'").collect()) == other
