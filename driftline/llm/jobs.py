@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from driftline.llm import credentials, exact, language, licences, mixing, packing, quality, repeats, rules
+from driftline.llm import credentials, exact, language, licences, mixing, packing, quality, repeats, rules, similar
 from driftline.llm.frames import bucket
 
 #: Score from which a document counts as good.
@@ -43,10 +43,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Tokenise documents with the vocabulary in TOKENIZER_DIR and place every piece in a sequence."""
+    pieces = packing.tokenize(docs, os.environ["TOKENIZER_DIR"])
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every token piece of every document lies in training sequences of 1,024 tokens."""
-    pieces = packing.tokenize(documents(spark, data_dir), os.environ["TOKENIZER_DIR"])
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return pack_documents(documents(spark, data_dir))
 
 
 def licence_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +88,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     score = quality.quality(quality.learn_network(docs, labels, vectors), vectors)
     return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
         "predicted", F.when(F.col("score") >= GOOD, 1).otherwise(0))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies of every document: at least 85% of all 4-word shingles shared."""
+    return similar.similar_groups(documents(spark, data_dir))
