@@ -74,7 +74,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
     texts = texts.withColumn("row", F.monotonically_increasing_id())
     spans = texts.select("row", "repository", "owner", F.explode("spans").alias("span"))
     holders = (spans.groupBy("span.value", "repository", "owner").agg(F.lit(1).alias("one"))
-               .groupBy("value").agg(F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners")))
+               .groupBy("value").agg(F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners")).checkpoint())
     kinds = F.array(*map(F.lit, KINDS))
     judged = (spans.join(holders, F.col("span.value") == F.col("value"))
               .withColumn("live", F.col("owners") <= MOST_OWNERS)

@@ -93,9 +93,12 @@ def _rows(batches: Iterator[pa.RecordBatch], names: tuple[str, ...], of) -> Iter
 
 
 def _repeated(rows: DataFrame, key: str, **also: Column) -> DataFrame:
-    """The rows whose ``key`` occurs more than once, with the aggregates ``also`` of the key."""
+    """The rows whose ``key`` occurs more than once, with the aggregates ``also`` of the key.
+
+    The keys are written before the join, which lets Spark split the rows of a hot key.
+    """
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("times"), *[c.alias(n) for n, c in also.items()])
-    return rows.join(counts.where("times > 1"), key)
+    return rows.join(counts.where("times > 1").checkpoint(), key)
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = PASSAGE) -> DataFrame:

@@ -103,9 +103,10 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     pa.array(np.concatenate([np.arange(c, dtype=np.int32) for c in counts]))], ["gram", "set", "n", "place"])
 
     index = texts.select("text").mapInArrow(indexed, "gram long, set long, n int, place int")
-    # Most n-grams lead to one set only; those lists go before anything else is done.
+    # Most n-grams lead to one set only; those lists go before anything else is done. What a
+    # join looks up is written first, which lets Spark split the rows of a hot key.
     shared = index.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high"),
-                                       F.min(F.struct("place", "set", "n")).alias("typical")).where("low < high").drop("low", "high")
+                                       F.min(F.struct("place", "set", "n")).alias("typical")).where("low < high").drop("low", "high").checkpoint()
     lists = index.join(shared, "gram").distinct().checkpoint()
     first = (lists.where((F.col("set") != F.col("typical.set")) & _overlap_possible(F.struct("n", "place"), F.col("typical"), percent))
              .select(F.col("set").alias("a"), F.col("typical.set").alias("b")))
@@ -127,7 +128,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         sets.select(F.col("set").alias("b"), F.col("id").alias("b_id")), "b")
     joined = components(named.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
     known = sets.join(joined, sets["id"] == joined["member"], "left").select(
-        "set", F.coalesce("component", "id").alias("component"))
+        "set", F.coalesce("component", "id").alias("component")).checkpoint()
     return members.join(known, "set", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
 
