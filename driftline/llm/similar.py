@@ -76,15 +76,9 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     id. Ids must not be null.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    common, rank = _common_ngrams(texts, size)
-
-    def described(values: pa.Array) -> pa.Array:
-        sets = [ngram_set(value, size) for value in utf8(values)]
-        return pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int64()),
-                                           pa.array([_set_id(s) for s in sets], pa.int64())], ["n", "set"])
-
-    describe = F.arrow_udf(described, "struct<n:long,set:long>").asNondeterministic()
-    members = texts.select("doc_id", describe("text").alias("s")).select("doc_id", "s.n", "s.set").checkpoint()
+    described = _described(texts, size).checkpoint()
+    common, rank = _most_common(described.where("counted").select(F.col("set").alias("gram"), "n"))
+    members = described.where("not counted").drop("counted")
     # A set is known by its smallest document, so the smallest set of a group names its component.
     sets = members.where("n > 0").groupBy("set", "n").agg(F.min("doc_id").alias("id")).checkpoint()
 
@@ -105,11 +99,12 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     index = texts.select("text").mapInArrow(indexed, "gram long, set long, n int, place int")
     # Most n-grams lead to one set only; those lists go before anything else is done. What a
     # join looks up is written first, which lets Spark split the rows of a hot key.
-    shared = index.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high"),
-                                       F.min(F.struct("place", "set", "n")).alias("typical")).where("low < high").drop("low", "high").checkpoint()
-    lists = index.join(shared, "gram").distinct().checkpoint()
+    shared = index.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("gram")
+    lists = index.join(shared.checkpoint(), "gram").distinct().checkpoint()
+    typical = lists.groupBy("gram").agg(F.min(F.struct("place", "set", "n")).alias("typical")).checkpoint()
+    lists = lists.join(typical, "gram")
     first = (lists.where((F.col("set") != F.col("typical.set")) & _overlap_possible(F.struct("n", "place"), F.col("typical"), percent))
-             .select(F.col("set").alias("a"), F.col("typical.set").alias("b")))
+             .select(*_ordered(F.col("set"), F.col("typical.set"))).distinct().checkpoint())
     links = _verified(first, sets, texts, size, percent).checkpoint()
     groups = components(links).toDF("set", "group").checkpoint()
 
@@ -122,7 +117,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     s, o = F.col("s"), F.col("o")
     rest = outside.join(placed, "gram").where(
         (s["group"] != o["group"]) & (~F.col("outside") | (s["set"] < o["set"])) & _overlap_possible(s, o, percent)
-    ).select(o["set"].alias("a"), s["set"].alias("b"))
+    ).select(*_ordered(o["set"], s["set"])).distinct().join(first, ["a", "b"], "left_anti")
     links = links.union(_verified(rest, sets, texts, size, percent))
     named = links.join(sets.select(F.col("set").alias("a"), F.col("id").alias("a_id")), "a").join(
         sets.select(F.col("set").alias("b"), F.col("id").alias("b_id")), "b")
@@ -133,40 +128,56 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _common_ngrams(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The COMMON most common n-grams in order of hash, with their ranks by frequency.
+def _described(texts: DataFrame, size: int) -> DataFrame:
+    """The size ``n`` and the id of every document's set, and, ``counted``, n-grams with their counts ``n``.
 
     N-grams are counted where they occur in several distinct sets of one batch of texts.
-    Common ones do so in many batches. The order only has to be the same for all texts,
-    so a missed n-gram costs time and never a link.
+    Common ones do so in many batches.
     """
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = {s.tobytes(): s for s in (ngram_set(value, size) for value in utf8(batch.column(0)))}
-            grams, counts = np.unique(np.concatenate([*sets.values(), np.zeros(0, np.uint64)]), return_counts=True)
+            sets = [ngram_set(value, size) for value in utf8(batch.column(1))]
+            ids = np.array([_set_id(s) for s in sets], np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids),
+                                              pa.array(np.zeros(len(sets), bool))], names)
+            grams, counts = np.unique(np.concatenate([*dict(zip(ids.tolist(), sets)).values(), np.zeros(0, np.uint64)]),
+                                      return_counts=True)
             often = counts > 2
-            yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(counts[often])], ["gram", "n"])
+            yield pa.RecordBatch.from_arrays([pa.nulls(often.sum(), batch.column(0).type), pa.array(counts[often]),
+                                              pa.array(grams[often].view(np.int64)), pa.array(np.ones(often.sum(), bool))], names)
+
+    names = ["doc_id", "n", "set", "counted"]
+    return texts.mapInArrow(described, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n long, set long, counted boolean")
+
 
-    totals = texts.select("text").mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    rows = totals.orderBy(F.desc("n"), "gram").limit(COMMON).collect()
+def _most_common(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The COMMON most common n-grams in order of hash, with their ranks by frequency.
+
+    The order only has to be the same for all texts, so an n-gram that was not counted
+    costs time and never a link.
+    """
+    rows = counts.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(COMMON).collect()
     grams = np.array([r["gram"] for r in rows], np.int64).view(np.uint64)
     order = np.argsort(grams)
     return grams[order], (len(grams) - np.arange(len(grams)))[order]
 
 
+def _ordered(one: Column, other: Column) -> tuple[Column, Column]:
+    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The distinct pairs ``a``, ``b`` of sets that are similar, judged on the whole sets."""
-    pairs = pairs.distinct().checkpoint()
+    """The pairs ``a``, ``b`` of sets that are similar, judged on the whole sets."""
+    pairs = pairs.checkpoint()
     needed = pairs.select("a").union(pairs.select("b")).distinct().toDF("set")
     needed = needed.join(sets, "set").select("set", F.col("id").alias("of")).checkpoint()
-    grams = F.arrow_udf(lambda values: pa.array([ngram_set(v, size).tobytes() for v in utf8(values)], pa.binary()), "binary")
     read = texts.join(broadcast_if_small(needed, BROADCAST_IDS), F.col("doc_id") == F.col("of"))
-    read = read.select("set", grams.asNondeterministic()("text").alias("grams")).dropDuplicates(["set"]).checkpoint()
+    read = read.select("set", "text").dropDuplicates(["set"]).checkpoint()
 
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         answers = []
-        for a, b in zip(left.to_pylist(), right.to_pylist()):
-            both = np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)])
+        for a, b in zip(utf8(left), utf8(right)):
+            both = np.concatenate([ngram_set(a, size), ngram_set(b, size)])
             either = len(np.unique(both))
             answers.append(100 * (len(both) - either) >= percent * either)
         return pa.array(answers, pa.bool_())
