@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from driftline.schemas import EVENT_PAYLOAD
 
@@ -29,20 +30,35 @@ def value_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_payload(text: Column) -> Column:
-    """Parse text with the declared payload schema (see ``schemas.EVENT_PAYLOAD``)."""
-    return F.from_json(text, EVENT_PAYLOAD, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+
+
+def parse_payloads(text: Column) -> Column:
+    """Parse text as the elements of an array of payloads (see ``schemas.EVENT_PAYLOAD``).
+
+    Spark ignores what follows a complete JSON value. Inside an array nothing may follow
+    an object but a comma, so text of one object gives one element and text with
+    anything after it NULL or several.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(EVENT_PAYLOAD), _JSON_OPTIONS)
+
+
+def _closes_array(text: Column) -> Column:
+    """Whether text ends the array around it early, as ``{...}] {}`` does. Such text is no object member either."""
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v variant, _corrupt_record string", _JSON_OPTIONS)
+    return F.when(text.rlike(r"\}\s*\]"), member["_corrupt_record"].isNotNull()).otherwise(F.lit(False))
 
 
 def _json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def decoded_columns(raw: Column, payload: Column) -> dict[str, Column]:
+def decoded_columns(raw: Column, payloads: Column) -> dict[str, Column]:
     """Typed event fields and the rejection reason (NULL when valid) of one message.
 
-    ``raw`` is the message value as bytes, ``payload`` the parsed struct.
+    ``raw`` is the message value as bytes, ``payloads`` what ``parse_payloads`` gives.
     """
+    payload = F.get(payloads, F.lit(0))
     text = value_text(raw)
     user_type = _json_type(payload["user_id"])
     ts_type = _json_type(payload["timestamp"])
@@ -54,7 +70,9 @@ def decoded_columns(raw: Column, payload: Column) -> dict[str, Column]:
     not_json = (
         raw.isNull()
         | (F.trim(text) == "")
-        | payload["_corrupt_record"].isNotNull()
+        | payload.isNull()
+        | (F.size(payloads) != 1)
+        | _closes_array(text)
         | ~F.is_valid_utf8(raw.cast("string"))
         | ~text.rlike(r"\}[ \t\r\n]*$")
     )

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 
 def guarded_zscore(value: Column, mean: Column, stddev: Column) -> Column:
-    """(value - mean) / stddev when stddev > 0; 0.0 otherwise, including a NULL stddev.
+    """(value - mean) / stddev when stddev > 0; 0.0 otherwise, including a NULL or NaN stddev.
 
     A NULL value gives NULL: it is not scored.
     """
     return (
         F.when(value.isNull(), F.lit(None).cast("double"))
-        .when(stddev > 0, (value - mean) / stddev)
+        .when((stddev > 0) & ~F.isnan(stddev), (value - mean) / stddev)
         .otherwise(F.lit(0.0))
     )
 

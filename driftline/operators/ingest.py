@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.functions.decode import decoded_columns, parse_payload, value_text
+from driftline.functions.decode import decoded_columns, parse_payloads, value_text
 from driftline.functions.encode import event_message_value, message_key
 from driftline.schemas import DECODED_COLUMNS
 
@@ -21,9 +21,9 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """
     parsed = messages.select(
         "msg_offset", "msg_partition", "msg_value",
-        parse_payload(value_text(F.col("msg_value"))).alias("_payload"),
+        parse_payloads(value_text(F.col("msg_value"))).alias("_payloads"),
     )
-    cols = decoded_columns(F.col("msg_value"), F.col("_payload"))
+    cols = decoded_columns(F.col("msg_value"), F.col("_payloads"))
     checked = F.struct(*[c.alias(n) for n, c in cols.items()])
     return parsed.select("msg_offset", "msg_partition", F.inline(F.array(checked)))
 

@@ -106,14 +106,25 @@ def batch_id_ranges(log: DataFrame, chunks: int) -> list[tuple[int, int]]:
     return [(start, min(start + step - 1, high)) for start in range(low, high + 1, step)]
 
 
-def idempotent_write(batch: DataFrame, path: str, micro_batch_id: int, partition: str = "delivery") -> None:
-    """Write a micro-batch under its micro-batch id: partition ``partition=<id>`` is
-    replaced by dynamic partition overwrite, so a replayed micro-batch never adds rows.
+#: Batch ids that share one partition of a micro-batch sink.
+BATCHES_PER_PARTITION = 1000
 
-    One partition per micro-batch (not per row batch id) keeps the number of files
-    proportional to the number of triggers, not to the batch ids they carry.
+
+def idempotent_write(batch: DataFrame, path: str, partition: str = "batches") -> None:
+    """Write rows under their ``batch_id``: a repeated batch id replaces its rows, all other ids stay.
+
+    A partition holds BATCHES_PER_PARTITION consecutive ids, which keeps the number of
+    partitions low. Only partitions that the delivered ids fall in are rewritten. Ids are
+    the stream's own, so several runs can write to one path.
     """
-    storage.write_partitions(batch.withColumn(partition, F.lit(int(micro_batch_id))), path, [partition])
+    spark = batch.sparkSession
+    of = F.floor(F.col("batch_id") / BATCHES_PER_PARTITION).cast("long")
+    batch = batch.withColumn(partition, of).checkpoint()
+    touched = [row[0] for row in batch.select(partition).distinct().collect()]
+    stored = storage.read_or_empty(spark, path, batch.schema).where(F.col(partition).isin(touched))
+    others = stored.join(batch.select("batch_id").distinct(), "batch_id", "left_anti")
+    # What is kept is written elsewhere first, as its partition is about to be replaced.
+    storage.write_partitions(batch.unionByName(others.select(batch.columns).checkpoint()), path, [partition])
 
 
 def first_delivery_metrics(batch: DataFrame) -> DataFrame:

@@ -70,9 +70,9 @@ def pane_window_stats(events: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataF
     Each (key, pane) is aggregated once (count, value count, sum, minimum, maximum
     and the pane's sum of squared deviations M2), and only these pane rows are
     expanded to the ``size / slide`` windows that hold them. A window's M2 is the
-    sum of its panes' M2 plus the between-pane term ``sum(s_i^2 / n_i) - S^2 / N``;
-    the within-pane part comes from Spark's stable variance, so rounding grows only
-    with mean^2 / variance of the window. Flat windows are still exactly 0.
+    sum of its panes' M2 plus ``n_i * (mean_i - mean)^2`` over its panes, at most
+    ``size / slide`` of them, so large amounts that lie close together keep their
+    digits. Flat windows are still exactly 0.
 
     With about k events per key and pane this expands N / k rows instead of N, at
     the price of one more shuffle (of pane rows).
@@ -92,17 +92,18 @@ def pane_window_stats(events: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataF
     expanded = panes.select("*", F.explode(offsets).alias("_offset")).withColumn(
         "window_end", F.timestamp_micros((F.col("_pane") + F.col("_offset")) * F.lit(slide))
     )
-    between = F.when(F.col("_n") > 0, F.col("_m2") + F.col("_s") * F.col("_s") / F.col("_n"))
+    moments = F.when(F.col("_n") > 0, F.struct("_n", (F.col("_s") / F.col("_n")).alias("_mean"), "_m2"))
     grouped = expanded.groupBy(F.col(cfg.key), "window_end").agg(
         F.sum("_rows").alias("event_count"),
         F.sum("_n").alias("_n"),
         F.sum("_s").alias("_s"),
-        F.sum(between).alias("_q"),
+        F.collect_list(moments).alias("_panes"),
         F.min("_min").alias("_min"),
         F.max("_max").alias("max_amount"),
     )
     n, total = F.col("_n"), F.col("_s")
-    m2 = F.greatest(F.col("_q") - total * total / n, F.lit(0.0))
+    m2 = F.aggregate("_panes", F.lit(0.0), lambda sum_, pane: sum_ + pane["_m2"] + pane["_n"] * F.pow(
+        pane["_mean"] - total / n, F.lit(2.0)))
     stddev = F.when(n > 1, F.sqrt(m2 / (n - 1)))
     return grouped.select(
         shift(F.col("window_end"), -cfg.window_micros).alias("window_start"),

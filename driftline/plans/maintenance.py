@@ -85,6 +85,10 @@ def _date_range(spark: SparkSession, data_dir: str, from_date, to_date) -> tuple
     return as_date(from_date), as_date(to_date)
 
 
+def _dates(start: dt.date, end: dt.date) -> list[dt.date]:
+    return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+
+
 def _in_dates(column: str, start: dt.date, end: dt.date):
     return (F.col(column) >= F.lit(start)) & (F.col(column) <= F.lit(end))
 
@@ -105,14 +109,15 @@ def backfill_window_metrics(spark: SparkSession, data_dir: str, from_date=None,
         current = revisions.resolve_revisions(stored.metric_log(spark, data_dir)).select(
             "window_start", "window_end", "user_id", "event_count", "mean_amount", "stddev_amount", "max_amount"
         )
-        storage.write_partitions(current.withColumn("metric_date", utc_date(F.col("window_start"))), table,
-                                 ["metric_date"])
+        storage.write_generations(current.withColumn("metric_date", utc_date(F.col("window_start"))), table,
+                                  "metric_date")
     lo = utc_day_start(F.lit(start))
     hi = F.timestamp_micros(F.unix_micros(utc_day_start(F.lit(end))) + F.lit(MICROS_PER_DAY + DEFAULT.window_micros))
     events = stored.events(spark, data_dir).where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
     rows = window_stats(usable_events(events)).withColumn("metric_date", utc_date(F.col("window_start")))
-    storage.write_partitions(rows.where(_in_dates("metric_date", start, end)), table, ["metric_date"])
-    return storage.read_or_empty(spark, table, rows.schema).where(_in_dates("metric_date", start, end))
+    storage.write_generations(rows.where(_in_dates("metric_date", start, end)), table, "metric_date",
+                              replace_dates=_dates(start, end))
+    return storage.read_dated(spark, table).where(_in_dates("metric_date", start, end))
 
 
 def rescore_history(spark: SparkSession, data_dir: str, from_date=None, to_date=None,
@@ -127,7 +132,7 @@ def rescore_history(spark: SparkSession, data_dir: str, from_date=None, to_date=
     events = stored.events(spark, data_dir)
     if table is None:
         table = job_folder(spark, "scored_anomalies")
-        storage.write_partitions(_flag_by_date(events, events), table, ["event_date"])
+        storage.write_generations(_flag_by_date(events, events), table, "event_date")
     lo = utc_day_start(F.lit(start))
     hi = F.timestamp_micros(F.unix_micros(utc_day_start(F.lit(end))) + F.lit(MICROS_PER_DAY))
     in_range = events.where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
@@ -137,8 +142,8 @@ def rescore_history(spark: SparkSession, data_dir: str, from_date=None, to_date=
         & (F.col("event_time") < hi)
     )
     flagged = _flag_by_date(in_range, context)
-    storage.write_partitions(flagged, table, ["event_date"])
-    return storage.read_or_empty(spark, table, flagged.schema).where(_in_dates("event_date", start, end))
+    storage.write_generations(flagged, table, "event_date", replace_dates=_dates(start, end))
+    return storage.read_dated(spark, table).where(_in_dates("event_date", start, end))
 
 
 def _flag_by_date(events: DataFrame, baseline_events: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 #: The six-field JSON payload of a topic message. ``user_id``, ``timestamp``,
 #: ``amount`` and ``injected_anomaly`` are parsed as VARIANT so that the JSON type
 #: of each value (string, integer, other number, boolean) survives parsing and can
-#: be validated; ``_corrupt_record`` receives text that is not one JSON object.
+#: be validated.
 EVENT_PAYLOAD = StructType(
     [
         StructField("user_id", VariantType()),
@@ -26,7 +26,6 @@ EVENT_PAYLOAD = StructType(
         StructField("location", StringType()),
         StructField("device_id", StringType()),
         StructField("injected_anomaly", VariantType()),
-        StructField("_corrupt_record", StringType()),
     ]
 )
 

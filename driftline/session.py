@@ -29,6 +29,9 @@ def build_session(master: str | None = None, app_name: str = "driftline", **conf
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if (master or "").startswith("local"):
+        # Spark reads this setting only when the session starts.
+        conf.setdefault("spark.checkpoint.dir", tempfile.mkdtemp(prefix="driftline-"))
     for key, value in {**SESSION_DEFAULTS, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -51,7 +54,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="driftline-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 

@@ -220,14 +220,14 @@ def write_generations(rows: DataFrame, root: str, date_column: str, drop_dates=(
 
 
 def clustered(rows: DataFrame, date_column: str, key: str, time_column: str, partitions: int | None = None) -> DataFrame:
-    """Range-partition rows by (date, key) and sort each task's rows by date, key and
+    """Range-partition rows by (date, key, time) and sort each task's rows by date, key and
     newest time first, so every written file holds a sorted run of one date.
 
     Range partitioning splits a large date (or a hot key) over several tasks and
     files instead of sending a whole date to one task.
     """
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(n, F.col(date_column), F.col(key)).sortWithinPartitions(
+    return rows.repartitionByRange(n, F.col(date_column), F.col(key), F.col(time_column).desc()).sortWithinPartitions(
         F.col(date_column), F.col(key), F.col(time_column).desc()
     )
 

@@ -14,10 +14,6 @@ def spark():
            "spark.driver.memory": "8g"},
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="driftline-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 

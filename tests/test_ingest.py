@@ -42,6 +42,13 @@ CASES = [
     ('{"user_id": 7.0, "timestamp": "2024-01-01T00:00:01Z", "amount": 1.0}', "no_user"),
     ('{"user_id": 12345678901234567890, "timestamp": "2024-01-01T00:00:01Z", "amount": 1.0}', None),
     ('  {"user_id": "u", "timestamp": "2024-01-01T00:00:01Z", "amount": 1.0}\n', None),
+    # More than one JSON object, or text that only looks like one.
+    ('{"user_id": "u", "timestamp": "2024-01-01T00:00:01Z", "amount": 1.0}' * 2, "not_json"),
+    ('{"user_id": "u", "timestamp": "2024-01-01T00:00:01Z", "amount": 1.0} junk }', "not_json"),
+    ('{"user_id": "u", "timestamp": "2024-01-01T00:00:01Z", "amount": 1.0}, {}', "not_json"),
+    ('{"user_id": "u", "timestamp": "2024-01-01T00:00:01Z", "amount": 1.0}] {}', "not_json"),
+    ("{'user_id': 'u', 'timestamp': '2024-01-01T00:00:01Z', 'amount': 1.0}", "not_json"),
+    ('{"user_id": "u", "timestamp": "2024-01-01T00:00:01Z", "amount": 1.0, "note": ["}]", {"a": [{}]}]}', None),
 ]
 
 

@@ -59,11 +59,11 @@ def test_backfill_replaces_only_its_dates(spark, sf001, workdir):
     table = f"{workdir}/current"
     first = sorted(tuple(r) for r in maintenance.backfill_window_metrics(
         spark, sf001, "2025-03-09", "2025-03-09", table=_seeded(spark, sf001, table)).collect())
-    other = spark.read.parquet(table).where("metric_date = '2025-03-05'").count()
+    other = storage.read_dated(spark, table).where("metric_date = '2025-03-05'").count()
     again = sorted(tuple(r) for r in maintenance.backfill_window_metrics(
         spark, sf001, "2025-03-09", "2025-03-09", table=table).collect())
     assert first == again and len(first) > 0
-    assert spark.read.parquet(table).where("metric_date = '2025-03-05'").count() == other > 0
+    assert storage.read_dated(spark, table).where("metric_date = '2025-03-05'").count() == other > 0
 
 
 def _seeded(spark, sf001, table):
@@ -72,8 +72,7 @@ def _seeded(spark, sf001, table):
 
     current = revisions.resolve_revisions(tables.metric_log(spark, sf001)).select(
         "window_start", "window_end", "user_id", "event_count", "mean_amount", "stddev_amount", "max_amount")
-    storage.write_partitions(current.withColumn("metric_date", utc_date(F.col("window_start"))), table,
-                             ["metric_date"])
+    storage.write_generations(current.withColumn("metric_date", utc_date(F.col("window_start"))), table, "metric_date")
     return table
 
 
@@ -81,10 +80,50 @@ def test_replayed_micro_batch_adds_nothing(spark, sf001, workdir):
     path = f"{workdir}/sink"
     log = tables.anomaly_log(spark, sf001)
     batch = ops.distinct_anomalies(log.where("batch_id < 40000"))
-    ops.idempotent_write(batch, path, 0)
+    ops.idempotent_write(batch, path)
     n = spark.read.parquet(path).count()
-    ops.idempotent_write(batch, path, 0)
-    assert spark.read.parquet(path).count() == n
+    ops.idempotent_write(batch, path)
+    assert spark.read.parquet(path).count() == n > 0
+
+
+def test_sink_keeps_the_rows_of_earlier_runs(spark, workdir):
+    path = f"{workdir}/sink"
+    rows = lambda *ids: spark.createDataFrame([(i, f"value {i}") for i in ids], "batch_id long, value string")
+    ops.idempotent_write(rows(5, 6, 8, 1500), path)
+    ops.idempotent_write(rows(6, 9, 2500), path)
+    assert sorted(r.batch_id for r in spark.read.parquet(path).collect()) == [5, 6, 8, 9, 1500, 2500]
+
+
+def test_database_replaces_exactly_the_given_batches(spark):
+    import uuid
+
+    from driftline.sources import jdbc
+
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:12]};create=true"
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = lambda *ids: spark.createDataFrame([(i,) for i in ids], "batch_id long")
+    jdbc.ensure_table(spark, url, "batches", "CREATE TABLE {table} (batch_id BIGINT)", driver)
+    jdbc.replace_batches(rows(5, 6, 7, 8, 9), url, "batches", [], driver)
+    jdbc.replace_batches(rows(5), url, "batches", [5, 9], driver)
+    assert sorted(r[0] for r in jdbc.read_table(spark, url, "batches", driver).collect()) == [5, 6, 7, 8]
+
+
+def test_rescoring_and_backfill_empty_dates_without_results(spark, sf001, workdir):
+    # No events are landed on this date, so whatever the tables hold for it is stale.
+    day = dt.date(2025, 1, 1)
+    for job, column in ((maintenance.rescore_history, "event_date"), (maintenance.backfill_window_metrics, "metric_date")):
+        table = f"{workdir}/{column}"
+        first = job(spark, sf001, "2025-03-10", "2025-03-10", table=_with_manifest(spark, table, column))
+        stale = first.limit(3).withColumn(column, F.lit(day))
+        storage.write_generations(stale.checkpoint(), table, column)
+        assert storage.read_dated(spark, table, [day]).count() == 3
+        assert job(spark, sf001, str(day), str(day), table=table).count() == 0
+        assert storage.live_dates(spark, table) == ["2025-03-10"]
+
+
+def _with_manifest(spark, table, column):
+    storage.write_generations(spark.createDataFrame([], f"unused int, {column} date"), table, column)
+    return table
 
 
 def test_merge_is_idempotent(spark, sf001, workdir):
@@ -139,9 +178,9 @@ def test_rescore_replaces_only_its_dates(spark, sf001, workdir):
     events = tables.events(spark, sf001)
     flagged = scoring.flagged_events(scoring.score_event_time(events, "current")).withColumn(
         "event_date", utc_date(F.col("event_time")))
-    storage.write_partitions(flagged, table, ["event_date"])
-    other = sorted(tuple(r) for r in spark.read.parquet(table).where("event_date = '2025-03-09'").collect())
+    storage.write_generations(flagged, table, "event_date")
+    other = sorted(tuple(r) for r in storage.read_dated(spark, table).where("event_date = '2025-03-09'").collect())
     again = sorted(tuple(r) for r in maintenance.rescore_history(spark, sf001, "2025-03-10", "2025-03-10",
                                                                  table=table).collect())
     assert again == first
-    assert sorted(tuple(r) for r in spark.read.parquet(table).where("event_date = '2025-03-09'").collect()) == other
+    assert sorted(tuple(r) for r in storage.read_dated(spark, table).where("event_date = '2025-03-09'").collect()) == other

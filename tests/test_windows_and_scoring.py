@@ -126,3 +126,25 @@ def test_pane_moments_match_direct_statistics(spark, sf001, odd):
             a = [tuple(r) for r in windows.window_stats(events, direct).collect()]
             b = [tuple(r) for r in windows.window_stats(events, panes).collect()]
             assert match_rows(b, a, 1e-9) == ([], [])
+
+
+def test_deviation_keeps_its_digits_and_ignores_infinite_amounts(spark):
+    import datetime as dt
+    import statistics
+
+    from driftline.operators.scoring import flagged_events, score_event_time
+    from driftline.operators.windows import window_stats
+
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    for base in (1e6, 1e7):
+        amounts = [base + 0.01 * (i % 2) for i in range(20)]
+        events = spark.createDataFrame([("u", start + dt.timedelta(seconds=12 * i), a) for i, a in enumerate(amounts)],
+                                       "user_id string, event_time timestamp, amount double")
+        widest = max(window_stats(events).collect(), key=lambda r: r.event_count)
+        assert widest.event_count == 20
+        assert abs(widest.stddev_amount - statistics.stdev(amounts)) < 1e-6
+    odd = spark.createDataFrame(
+        [(i, "u", start + dt.timedelta(seconds=i), a, "NYC", "d", False, start) for i, a in enumerate([1.0, 2.0, float("inf")])],
+        "event_id long, user_id string, event_time timestamp, amount double, location string, device_id string,"
+        " injected_anomaly boolean, received_at timestamp")
+    assert flagged_events(score_event_time(odd, "current")).count() == 0
