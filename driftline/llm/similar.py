@@ -28,8 +28,10 @@ from driftline.llm.words import Stretches, hashes, utf8
 NGRAM, PERCENT = 4, 85
 #: Most common n-grams that are put last. The rest still join rightly, in longer lists.
 COMMON = 1 << 17
-#: Texts of compared documents are read with a broadcast list of up to this many ids.
+#: Compared sets and grouped sets are looked up by broadcast up to this many; each row holds a few numbers.
 BROADCAST_IDS = 100_000
+#: Bits of a set's parity map.
+PARITY_BITS = 1024
 
 
 def ngram_set(text: bytes | None, size: int = NGRAM) -> np.ndarray:
@@ -48,6 +50,22 @@ def _set_id(grams: np.ndarray) -> int:
     return int(Stretches(grams).between(np.array([0]), np.array([len(grams)])).view(np.int64)[0])
 
 
+def _parity(grams: np.ndarray) -> np.ndarray:
+    """For each remainder of the hashes modulo PARITY_BITS, whether an odd number of them has it."""
+    odd = np.bincount((grams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _parity_allows(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets can be similar by their parity maps.
+
+    N-grams of both sets cancel out, so the maps differ in at most as many bits as there
+    are n-grams in only one of the sets.
+    """
+    unlike = F.aggregate(F.zip_with(a["parity"], b["parity"], lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, m: n + m)
+    return (100 + percent) * unlike <= (100 - percent) * (a["n"] + b["n"])
+
+
 def _prefix(grams: np.ndarray, common: np.ndarray, rank: np.ndarray, percent: int) -> np.ndarray:
     """The n-grams of which similar sets share at least one: rare ones by hash, then common ones by rank."""
     length = len(grams) - -(-percent * len(grams) // 100) + 1
@@ -75,12 +93,13 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     with nothing. Rows that repeat a ``doc_id`` count as separate documents with the same
     id. Ids must not be null.
     """
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("digest"))
     described = _described(texts, size).checkpoint()
     common, rank = _most_common(described.where("counted").select(F.col("set").alias("gram"), "n"))
     members = described.where("not counted").drop("counted")
     # A set is known by its smallest document, so the smallest set of a group names its component.
-    sets = members.where("n > 0").groupBy("set", "n").agg(F.min("doc_id").alias("id")).checkpoint()
+    sets = members.where("n > 0").groupBy("set", "n").agg(F.min(F.struct("doc_id", "digest")).alias("least")).select(
+        "set", "n", F.col("least.doc_id").alias("id"), "least.digest").checkpoint()
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,14 +120,17 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # join looks up is written first, which lets Spark split the rows of a hot key.
     shared = index.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("gram")
     lists = index.join(shared.checkpoint(), "gram").distinct().checkpoint()
-    typical = lists.groupBy("gram").agg(F.min(F.struct("place", "set", "n")).alias("typical")).checkpoint()
+    typical = lists.groupBy("gram").agg(
+        F.min(F.struct("place", "set", "n")).alias("typical"), F.count(F.lit(1)).alias("length")).checkpoint()
     lists = lists.join(typical, "gram")
     first = (lists.where((F.col("set") != F.col("typical.set")) & _overlap_possible(F.struct("n", "place"), F.col("typical"), percent))
              .select(*_ordered(F.col("set"), F.col("typical.set"))).distinct().checkpoint())
-    links = _verified(first, sets, texts, size, percent).checkpoint()
+    links = _verified(first, members, sets, texts, size, percent).checkpoint()
     groups = components(links).toDF("set", "group").checkpoint()
 
-    placed = lists.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    # In a list of two sets, both have been compared.
+    groups = broadcast_if_small(groups, BROADCAST_IDS)
+    placed = lists.where("length > 2").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
     heads = groups.toDF("typical_set", "typical_group")
     placed = placed.join(heads, F.col("typical.set") == heads["typical_set"], "left").select(
         "gram", F.struct("set", "n", "place", "group").alias("s"),
@@ -118,7 +140,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rest = outside.join(placed, "gram").where(
         (s["group"] != o["group"]) & (~F.col("outside") | (s["set"] < o["set"])) & _overlap_possible(s, o, percent)
     ).select(*_ordered(o["set"], s["set"])).distinct().join(first, ["a", "b"], "left_anti")
-    links = links.union(_verified(rest, sets, texts, size, percent))
+    links = links.union(_verified(rest, members, sets, texts, size, percent))
     named = links.join(sets.select(F.col("set").alias("a"), F.col("id").alias("a_id")), "a").join(
         sets.select(F.col("set").alias("b"), F.col("id").alias("b_id")), "b")
     joined = components(named.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
@@ -129,7 +151,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def _described(texts: DataFrame, size: int) -> DataFrame:
-    """The size ``n`` and the id of every document's set, and, ``counted``, n-grams with their counts ``n``.
+    """The size ``n``, id and parity map of every document's set, and, ``counted``, n-grams with their counts ``n``.
 
     N-grams are counted where they occur in several distinct sets of one batch of texts.
     Common ones do so in many batches.
@@ -139,15 +161,18 @@ def _described(texts: DataFrame, size: int) -> DataFrame:
             sets = [ngram_set(value, size) for value in utf8(batch.column(1))]
             ids = np.array([_set_id(s) for s in sets], np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids),
-                                              pa.array(np.zeros(len(sets), bool))], names)
+                                              pa.array(np.zeros(len(sets), bool)), batch.column(2),
+                                              pa.array([_parity(s) for s in sets], maps)], names)
             grams, counts = np.unique(np.concatenate([*dict(zip(ids.tolist(), sets)).values(), np.zeros(0, np.uint64)]),
                                       return_counts=True)
             often = counts > 2
             yield pa.RecordBatch.from_arrays([pa.nulls(often.sum(), batch.column(0).type), pa.array(counts[often]),
-                                              pa.array(grams[often].view(np.int64)), pa.array(np.ones(often.sum(), bool))], names)
+                                              pa.array(grams[often].view(np.int64)), pa.array(np.ones(often.sum(), bool)),
+                                              pa.nulls(often.sum(), pa.int64()), pa.nulls(often.sum(), maps)], names)
 
-    names = ["doc_id", "n", "set", "counted"]
-    return texts.mapInArrow(described, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n long, set long, counted boolean")
+    names, maps = ["doc_id", "n", "set", "counted", "digest", "parity"], pa.list_(pa.int64())
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(described, f"doc_id {kind}, n long, set long, counted boolean, digest long, parity array<long>")
 
 
 def _most_common(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -166,12 +191,23 @@ def _ordered(one: Column, other: Column) -> tuple[Column, Column]:
     return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of sets that are similar, judged on the whole sets."""
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select("a").union(pairs.select("b")).distinct().toDF("set")
+
+
+def _verified(pairs: DataFrame, members: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of sets that are similar, judged on the whole sets.
+
+    Parity maps first rule out most pairs that are not, so that few texts are moved.
+    """
     pairs = pairs.checkpoint()
-    needed = pairs.select("a").union(pairs.select("b")).distinct().toDF("set")
-    needed = needed.join(sets, "set").select("set", F.col("id").alias("of")).checkpoint()
-    read = texts.join(broadcast_if_small(needed, BROADCAST_IDS), F.col("doc_id") == F.col("of"))
+    compared = broadcast_if_small(_ends(pairs).checkpoint(), BROADCAST_IDS)
+    maps = members.join(compared, "set", "left_semi").select("set", F.struct("n", "parity").alias("map")).dropDuplicates(["set"]).checkpoint()
+    pairs = (pairs.join(maps.toDF("a", "a_map"), "a").join(maps.toDF("b", "b_map"), "b")
+             .where(_parity_allows(F.col("a_map"), F.col("b_map"), percent)).select("a", "b").checkpoint())
+    needed = _ends(pairs).join(sets, "set").select("set", F.col("id").alias("of"), F.col("digest").alias("of_digest")).checkpoint()
+    # Documents may share an id, so the text is found by its hash too.
+    read = texts.join(broadcast_if_small(needed, BROADCAST_IDS), (F.col("doc_id") == F.col("of")) & (F.col("digest") == F.col("of_digest")))
     read = read.select("set", "text").dropDuplicates(["set"]).checkpoint()
 
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
