@@ -30,8 +30,8 @@ NGRAM, PERCENT = 4, 85
 COMMON = 1 << 17
 #: Compared sets and grouped sets are looked up by broadcast up to this many; each row holds a few numbers.
 BROADCAST_IDS = 100_000
-#: Bits of a set's parity map.
-PARITY_BITS = 1024
+#: Fewest 64-bit numbers in a set's parity map. Larger sets have maps of at least a bit for each n-gram.
+LEAST_MAP = 8
 
 
 def ngram_set(text: bytes | None, size: int = NGRAM) -> np.ndarray:
@@ -51,19 +51,20 @@ def _set_id(grams: np.ndarray) -> int:
 
 
 def _parity(grams: np.ndarray) -> np.ndarray:
-    """For each remainder of the hashes modulo PARITY_BITS, whether an odd number of them has it."""
-    odd = np.bincount((grams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) % 2
+    """For each remainder of the hashes modulo the map's bits, a power of two, whether an odd number of them has it."""
+    bits = 64 * max(LEAST_MAP, 1 << (len(grams) // 64).bit_length())
+    odd = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
-def _parity_allows(a: Column, b: Column, percent: int) -> Column:
-    """Whether two sets can be similar by their parity maps.
+def _unlike(one: np.ndarray, other: np.ndarray) -> int:
+    """The least number of n-grams that are in only one of two sets, by their parity maps.
 
-    N-grams of both sets cancel out, so the maps differ in at most as many bits as there
-    are n-grams in only one of the sets.
+    N-grams of both sets cancel out. The larger map is folded to the size of the smaller.
     """
-    unlike = F.aggregate(F.zip_with(a["parity"], b["parity"], lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, m: n + m)
-    return (100 + percent) * unlike <= (100 - percent) * (a["n"] + b["n"])
+    width = min(len(one), len(other))
+    fold = lambda parity: np.bitwise_xor.reduce(parity.reshape(-1, width))
+    return int(np.bitwise_count((fold(one) ^ fold(other)).view(np.uint64)).sum())
 
 
 def _prefix(grams: np.ndarray, common: np.ndarray, rank: np.ndarray, percent: int) -> np.ndarray:
@@ -203,8 +204,14 @@ def _verified(pairs: DataFrame, members: DataFrame, sets: DataFrame, texts: Data
     pairs = pairs.checkpoint()
     compared = broadcast_if_small(_ends(pairs).checkpoint(), BROADCAST_IDS)
     maps = members.join(compared, "set", "left_semi").select("set", F.struct("n", "parity").alias("map")).dropDuplicates(["set"]).checkpoint()
+
+    def possible(left: pa.Array, right: pa.Array) -> pa.Array:
+        both = zip(left.field("n").to_pylist(), left.field("parity"), right.field("n").to_pylist(), right.field("parity"))
+        return pa.array([(100 + percent) * _unlike(a.values.to_numpy(), b.values.to_numpy()) <= (100 - percent) * (n + m)
+                         for n, a, m, b in both], pa.bool_())
+
     pairs = (pairs.join(maps.toDF("a", "a_map"), "a").join(maps.toDF("b", "b_map"), "b")
-             .where(_parity_allows(F.col("a_map"), F.col("b_map"), percent)).select("a", "b").checkpoint())
+             .withColumn("possible", F.arrow_udf(possible, "boolean")("a_map", "b_map")).where("possible").select("a", "b").checkpoint())
     needed = _ends(pairs).join(sets, "set").select("set", F.col("id").alias("of"), F.col("digest").alias("of_digest")).checkpoint()
     # Documents may share an id, so the text is found by its hash too.
     read = texts.join(broadcast_if_small(needed, BROADCAST_IDS), (F.col("doc_id") == F.col("of")) & (F.col("digest") == F.col("of_digest")))
