@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.config import LOCATIONS, DetectorConfig
-from driftline.functions.scoring import is_outlier, usable_event
+from driftline.functions.scoring import is_outlier
+from driftline.operators.joins import join_per_key
 from driftline.operators.scoring import score_event_time
 from driftline.operators.windows import DEFAULT
 
@@ -75,9 +76,9 @@ def inject_outliers(events: DataFrame, medians: DataFrame | None = None) -> Data
     selected = is_selected(F.col("event_id"))
     planted = selected & F.col("_median_cents").isNotNull()
     factor = F.lit(40) + F.col("event_id") % F.lit(81)
-    city = F.element_at(cities, (F.floor(F.col("event_id") / F.lit(100)) % F.lit(8) + F.lit(1)).cast("int"))
+    city = F.element_at(cities, F.expr("CAST(event_id DIV 100 % 8 + 1 AS INT)"))
     return (
-        events.join(per_user, "user_id", "left")
+        join_per_key(events, per_user, "user_id", "left")
         .select(
             "event_id", "user_id", "event_time",
             F.when(planted, (F.col("_median_cents") * factor) / F.lit(100.0)).otherwise(F.col("amount")).alias("amount"),
@@ -98,19 +99,6 @@ def label_detections(labelled: DataFrame, cfg: DetectorConfig = DEFAULT) -> Data
     )
 
 
-def _scores_with_misses(labelled: DataFrame, cfg: DetectorConfig) -> DataFrame:
-    """(injected, z_score) for every labelled row: scored rows carry their score,
-    rows the scorer cannot score carry NULL (never flagged, so missed if injected)."""
-    scored = score_event_time(labelled, "current", cfg).select(
-        F.col("injected_anomaly").alias("injected"), "z_score"
-    )
-    scorable = usable_event(F.col(cfg.key), F.col(cfg.time), F.col(cfg.value)) & F.col(cfg.value).isNotNull()
-    unscored = labelled.where(~F.coalesce(scorable, F.lit(False))).select(
-        F.col("injected_anomaly").alias("injected"), F.lit(None).cast("double").alias("z_score")
-    )
-    return scored.unionByName(unscored)
-
-
 def _quality(rows: DataFrame, thresholds) -> DataFrame:
     """tp, fp, fn, precision and recall per threshold from one global aggregation.
 
@@ -149,7 +137,8 @@ def threshold_sweep(labelled: DataFrame, thresholds=DEFAULT_THRESHOLDS, cfg: Det
     Rows without a label are left out; labelled rows the scorer cannot score count
     as missed when injected.
     """
-    rows = _scores_with_misses(labelled, cfg).where(F.col("injected").isNotNull())
+    scored = score_event_time(labelled, "current", cfg, keep_unscored=True)
+    rows = scored.select(F.col("injected_anomaly").alias("injected"), "z_score").where("injected IS NOT NULL")
     return _quality(rows, thresholds).orderBy("threshold")
 
 

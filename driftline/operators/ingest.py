@@ -10,22 +10,23 @@ from driftline.functions.encode import event_message_value, message_key
 from driftline.schemas import DECODED_COLUMNS
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse every record once: typed event fields, ``reason`` (NULL if valid) and ``raw_value``.
 
-    Keeps ``msg_offset`` and ``msg_partition``; the JSON is parsed a single time with
+    Keeps ``msg_offset``, ``msg_partition`` and the columns named in ``keep``; the JSON is parsed a single time with
     the declared payload schema and all checks are JVM-side column expressions.
     The checked fields are produced by a generator (``inline`` of a one-element
     array): a later filter on ``reason`` cannot be pushed below it, so Catalyst does
     not inline the JSON parse into each branch of the checks.
     """
     parsed = messages.select(
-        "msg_offset", "msg_partition", "msg_value",
+        "msg_offset", "msg_partition", "msg_value", *[F.col(c).alias(f"_kept_{c}") for c in keep],
         parse_payloads(value_text(F.col("msg_value"))).alias("_payloads"),
     )
     cols = decoded_columns(F.col("msg_value"), F.col("_payloads"))
     checked = F.struct(*[c.alias(n) for n, c in cols.items()])
-    return parsed.select("msg_offset", "msg_partition", F.inline(F.array(checked)))
+    kept = [F.col(f"_kept_{c}").alias(c) for c in keep]
+    return parsed.select("msg_offset", "msg_partition", *kept, F.inline(F.array(checked)))
 
 
 def valid_events(classified: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ produces a row only if it holds at least one of the key's events.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.config import DetectorConfig
 from driftline.functions.scoring import usable_event
-from driftline.functions.time import floor_to, shift
+from driftline.functions.time import shift
 
 DEFAULT = DetectorConfig()
 
@@ -77,10 +77,29 @@ def pane_window_stats(events: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataF
     With about k events per key and pane this expands N / k rows instead of N, at
     the price of one more shuffle (of pane rows).
     """
-    slide = cfg.slide_micros
-    pane = F.floor(F.unix_micros(F.col(cfg.time)) / F.lit(slide)).cast("long")
+    offsets = F.sequence(F.lit(1), F.lit(cfg.panes_per_window))
+    expanded = pane_moments(events, cfg).select("*", F.explode(offsets).alias("_offset")).withColumn(
+        "window_end", F.timestamp_micros((F.col("_pane") + F.col("_offset")) * F.lit(cfg.slide_micros))
+    )
+    merged = [total.alias(name) for name, total in _merged().items()]
+    grouped = expanded.groupBy(F.col(cfg.key), "window_end").agg(*merged)
+    return grouped.select(
+        shift(F.col("window_end"), -cfg.window_micros).alias("window_start"),
+        F.col("window_end"),
+        F.col(cfg.key),
+        *_statistics(),
+    )
+
+
+def pane_of(time: Column, cfg: DetectorConfig = DEFAULT) -> Column:
+    """Number of the slide-long pane that holds an instant, counted from the epoch."""
+    return F.floor(F.unix_micros(time) / F.lit(cfg.slide_micros)).cast("long")
+
+
+def pane_moments(events: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
+    """Row count, value count, sum, squared deviations, minimum and maximum per (key, pane)."""
     value = F.col(cfg.value)
-    panes = events.groupBy(F.col(cfg.key), pane.alias("_pane")).agg(
+    return events.groupBy(F.col(cfg.key), pane_of(F.col(cfg.time), cfg).alias("_pane")).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count(value).alias("_n"),
         F.sum(value).alias("_s"),
@@ -88,52 +107,71 @@ def pane_window_stats(events: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataF
         F.min(value).alias("_min"),
         F.max(value).alias("_max"),
     )
-    offsets = F.sequence(F.lit(1), F.lit(cfg.panes_per_window))
-    expanded = panes.select("*", F.explode(offsets).alias("_offset")).withColumn(
-        "window_end", F.timestamp_micros((F.col("_pane") + F.col("_offset")) * F.lit(slide))
-    )
-    moments = F.when(F.col("_n") > 0, F.struct("_n", (F.col("_s") / F.col("_n")).alias("_mean"), "_m2"))
-    grouped = expanded.groupBy(F.col(cfg.key), "window_end").agg(
-        F.sum("_rows").alias("event_count"),
-        F.sum("_n").alias("_n"),
-        F.sum("_s").alias("_s"),
-        F.collect_list(moments).alias("_panes"),
-        F.min("_min").alias("_min"),
-        F.max("_max").alias("max_amount"),
-    )
-    n, total = F.col("_n"), F.col("_s")
+
+
+def _merged() -> dict[str, Column]:
+    """Aggregates that merge the moments of a window's panes."""
+    moments = F.struct("_n", (F.col("_s") / F.col("_n")).alias("_mean"), "_m2")
+    return {
+        "event_count": F.sum("_rows"),
+        "_count": F.sum("_n"),
+        "_total": F.sum("_s"),
+        "_panes": F.collect_list(F.when(F.col("_n") > 0, moments)),
+        "_low": F.min("_min"),
+        "max_amount": F.max("_max"),
+    }
+
+
+def _statistics() -> list[Column]:
+    """The window statistics from merged moments."""
+    n, total = F.col("_count"), F.col("_total")
     m2 = F.aggregate("_panes", F.lit(0.0), lambda sum_, pane: sum_ + pane["_m2"] + pane["_n"] * F.pow(
         pane["_mean"] - total / n, F.lit(2.0)))
     stddev = F.when(n > 1, F.sqrt(m2 / (n - 1)))
-    return grouped.select(
-        shift(F.col("window_end"), -cfg.window_micros).alias("window_start"),
-        F.col("window_end"),
-        F.col(cfg.key),
+    return [
         F.col("event_count"),
         F.when(n > 0, total / n).alias("mean_amount"),
-        exact_flat_stddev(stddev, F.col("_min"), F.col("max_amount")).alias("stddev_amount"),
-        "max_amount",
-    )
+        exact_flat_stddev(stddev, F.col("_low"), F.col("max_amount")).alias("stddev_amount"),
+        F.col("max_amount"),
+    ]
 
 
-def exact_flat_stddev(stddev: Column, low: Column, high: Column) -> Column:
-    """The sample deviation, pinned to 0.0 when every value is equal."""
-    return F.when(stddev.isNotNull() & (low == high), F.lit(0.0)).otherwise(stddev)
+#: Newest pane of the window an event is scored against, relative to the event's own pane.
+NEWEST_PANE = {"current": 0, "prior": -1}
 
 
-def current_window_end(time: Column, cfg: DetectorConfig = DEFAULT) -> Column:
-    """End of the window that closes with the event's pane: the pane's end."""
-    return shift(floor_to(time, cfg.slide_micros), cfg.slide_micros)
+def over_trailing_panes(panes: DataFrame, totals: dict[str, Column], mode: str = "current",
+                        cfg: DetectorConfig = DEFAULT) -> DataFrame:
+    """Add aggregates over the panes of the window that each (key, pane) row is scored against.
+
+    ``current``: the window ends with the row's pane. ``prior``: it ends where that pane
+    starts. Time is cut into buckets one window long. A pane is copied to its own bucket
+    and the next one, so a bucket holds all that its panes look back on: two copies
+    instead of one per window, and a heavy key spreads over its buckets.
+    """
+    if mode not in NEWEST_PANE:
+        raise ValueError(f"unknown baseline mode {mode!r}; use 'current' or 'prior'")
+    width, newest = cfg.panes_per_window, NEWEST_PANE[mode]
+    copies = panes.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_ahead")).withColumn(
+        "_bucket", F.floor(F.col("_pane") / F.lit(width)) + F.col("_ahead"))
+    trailing = Window.partitionBy(cfg.key, "_bucket").orderBy("_pane").rangeBetween(newest - width + 1, newest)
+    return (
+        copies.select(*panes.columns, "_ahead", *[total.over(trailing).alias(name) for name, total in totals.items()])
+        .where("_ahead = 0").drop("_ahead")
+    )
 
 
-def prior_window_end(time: Column, cfg: DetectorConfig = DEFAULT) -> Column:
-    """End of the window that closes where the event's pane starts (excludes the event)."""
-    return floor_to(time, cfg.slide_micros)
+def trailing_stats(events: DataFrame, mode: str = "current", cfg: DetectorConfig = DEFAULT) -> DataFrame:
+    """Statistics of the one window that each (key, pane) holding events is scored against.
+
+    Columns: the key, ``_pane`` and the statistics of ``window_stats``. Panes whose
+    window holds no event are left out.
+    """
+    merged = over_trailing_panes(pane_moments(events, cfg), _merged(), mode, cfg)
+    return merged.where("event_count > 0").select(cfg.key, "_pane", *_statistics())
 
 
-def window_end_for(mode: str, time: Column, cfg: DetectorConfig = DEFAULT) -> Column:
-    if mode == "current":
-        return current_window_end(time, cfg)
-    if mode == "prior":
-        return prior_window_end(time, cfg)
-    raise ValueError(f"unknown baseline mode {mode!r}; use 'current' or 'prior'")
+def exact_flat_stddev(stddev: Column, low: Column, high: Column) -> Column:
+    """The sample deviation, pinned to 0.0 when every value is equal."""
+    return F.when(stddev.isNotNull() & (low == high), F.lit(0.0)).otherwise(stddev)
+
