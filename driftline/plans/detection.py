@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.config import WEEKLY, DetectorConfig
-from driftline.operators import ingest, revisions, scoring
+from driftline.operators import corrections, ingest, profiles, revisions, scoring
 from driftline.sources import tables
 
 DEFAULT = DetectorConfig()
@@ -57,3 +57,14 @@ def batch_score_messages(spark: SparkSession, data_dir: str, cfg: DetectorConfig
     return scoring.flagged_events(scored).select(
         F.col("event_id").alias("msg_offset"), *scoring.FLAGGED_COLUMNS[1:]
     )
+
+
+def flag_corrections(spark: SparkSession, data_dir: str, cfg: DetectorConfig = DEFAULT) -> DataFrame:
+    """Which live flags of the captured topic stay, come or go once late events are in."""
+    return corrections.flag_corrections(ingest.decode_messages(tables.messages(spark, data_dir)), cfg)
+
+
+def profile_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured events far outside their user's long-term spending profile."""
+    known = profiles.spending_profiles(tables.events(spark, data_dir))
+    return profiles.profile_outliers(ingest.decode_messages(tables.messages(spark, data_dir)), known)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftline.operators import dedupe, ingest
 from driftline.session import job_folder
-from driftline.sources import tables
+from driftline.sources import storage, tables
+from driftline.streaming.republish import topic_partition
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,13 +23,13 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encode landed events as keyed JSON messages, write them to a message folder and
-    return the folder's contents. Messages are hash-partitioned by key, as a topic
-    partitions them, so one user's events stay in one partition."""
+    return the folder's contents. The key decides the folder of a message, as it
+    decides its partition in a topic; a heavy user's messages fill several files of it."""
     messages = ingest.encode_events(tables.events(spark, data_dir))
     target = out_dir or job_folder(spark, "published_events")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    messages.repartition(parts, "msg_key").write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    placed = messages.withColumn("topic_partition", topic_partition(F.col("msg_key")))
+    storage.write_partitions(placed, target, ["topic_partition"])
+    return storage.read_or_empty(spark, target, placed.schema).select(messages.columns)
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:

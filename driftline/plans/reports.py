@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.operators import reports, revisions
+from driftline.operators import incidents, reports, revisions
 from driftline.plans.clock import newest_of, resolve_as_of
 from driftline.sources import tables
 
@@ -51,6 +51,11 @@ def anomaly_feed(spark: SparkSession, data_dir: str, as_of=None, minutes: int =
     return reports.anomaly_feed(log, resolve_as_of(as_of, log, "event_time"), minutes)
 
 
+def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's stored anomalies grouped into incidents, so that a burst is reviewed as one case."""
+    return incidents.anomaly_incidents(tables.anomaly_log(spark, data_dir))
+
+
 def anomaly_stats(spark: SparkSession, data_dir: str, as_of=None, minutes: int = 60) -> DataFrame:
     """Headline figures of the stored anomalies in the look-back (one row)."""
     log = tables.anomaly_log(spark, data_dir)

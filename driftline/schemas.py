@@ -110,6 +110,12 @@ STREAM_ANOMALY_TABLE = StructType([StructField(f.name, f.dataType) for f in ANOM
     StructField("msg_offset", LongType()), StructField("inserted_at", TimestampType()),
     StructField("event_date", DateType()), StructField("batch_id", IntegerType())])
 
+#: Messages of a republished topic.
+MESSAGE_TABLE = StructType([
+    StructField("msg_offset", LongType()), StructField("msg_key", BinaryType()), StructField("msg_value", BinaryType()),
+    StructField("reason", StringType()), StructField("batch_id", IntegerType()),
+    StructField("topic_partition", IntegerType())])
+
 METRIC_COLUMNS = [f.name for f in WINDOW_METRICS.fields]
 ANOMALY_COLUMNS = [f.name for f in ANOMALY.fields]
 LANDED_COLUMNS = [f.name for f in LANDED_EVENT.fields]

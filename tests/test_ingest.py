@@ -113,6 +113,7 @@ def test_publish_then_decode_round_trip(spark, sf001):
 
 def test_published_messages_keep_each_user_in_one_partition(spark, sf001, workdir):
     import glob
+    import os
 
     import pyarrow.parquet as pq
 
@@ -121,8 +122,8 @@ def test_published_messages_keep_each_user_in_one_partition(spark, sf001, workdi
     out = f"{workdir}/published"
     published = ingest_jobs.publish_events(spark, sf001, out)
     assert published.count() == ingest.encode_events(tables.events(spark, sf001)).count()
-    files_per_key = {}
-    for path in glob.glob(f"{out}/*.parquet"):
+    folders_per_key = {}
+    for path in glob.glob(f"{out}/topic_partition=*/*.parquet"):
         for key in set(pq.read_table(path, columns=["msg_key"]).column("msg_key").to_pylist()):
-            files_per_key.setdefault(key, set()).add(path)
-    assert files_per_key and all(len(files) == 1 for files in files_per_key.values())
+            folders_per_key.setdefault(key, set()).add(os.path.dirname(path))
+    assert folders_per_key and all(len(folders) == 1 for folders in folders_per_key.values())
