@@ -7,7 +7,9 @@ the next. Every move keeps the words expected from the pair, so each source ends
 one document of its target, while each document keeps its own expected copies.
 
 Pairs meet first within chunks of a source. What each chunk leaves unsettled, at most
-one document, goes to the next level of a reduction tree until one per source is left.
+one document, goes to the next level of a reduction tree. One chunk of every source, the
+only one of a small source, waits for the last level: its documents make up for the words
+that settling the last one puts the source off its target.
 """
 
 from __future__ import annotations
@@ -135,16 +137,14 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", te
                        F.when(F.col("size") > 0, F.greatest(repeats - whole, F.lit(0.0))).otherwise(0.0).alias("part"), "draw",
                        F.pmod(F.xxhash64(F.lit(seed + 1), "id"), "chunks").alias("chunk"), F.lit(True).alias("unsettled"))
     chunks = max((-(-r["docs"] // CHUNK) for r in summary), default=1)
-    done = []
-    while True:
-        rows = _settled(rows, last=chunks == 1)
+    last, rows, done = rows.where("chunk = 0"), rows.where("chunk > 0"), []
+    while chunks > 1:
+        rows = _settled(rows, last=False)
         done.append(rows.where(~F.col("unsettled")))
-        if chunks == 1:
-            break
         chunks = -(-chunks // CHUNK)
         rows = rows.where("unsettled").withColumn("chunk", F.pmod("chunk", F.lit(chunks)))
-    settled = done[0]
-    for level in done[1:]:
+    settled = _settled(last.union(rows) if done else last, last=True)
+    for level in done:
         settled = settled.union(level)
     copies = F.col("whole") + F.round("part").cast("long")
     return settled.select("id", "size", "source_size", "target", copies.alias("copies"))
