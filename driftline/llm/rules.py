@@ -1,8 +1,8 @@
 """Quality rules whose thresholds follow the corpus.
 
 Text measures are summarised per language and source in mergeable quantile sketches.
-A document fails when a measure lies far above the upper quartile of its own group,
-so one rule set serves prose, tables and languages with different habits.
+A document fails when a measure lies far outside the quartiles of its own group, so one
+rule set serves prose, tables and languages with different habits.
 """
 
 from __future__ import annotations
@@ -20,13 +20,18 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 #: threshold. The least threshold keeps a document with a stray symbol or a refrain
 #: in a group in which most documents have none.
 SHARES = {
-    "symbols": ("n_symbols", "n_words", 0.25),
+    "symbols": ("n_symbols", "word_chars", 0.05),
     "repeats": ("n_repeat_words", "n_words", 0.45),
-    "dup_lines": ("n_dup_lines", "n_words", 0.1),
+    "dup_lines": ("n_dup_lines", "n_lines", 0.35),
 }
-#: A threshold is the upper quartile plus this many interquartile ranges.
+#: Characters per word, which must be neither far below nor far above what is usual.
+LENGTH = ("word_chars", "n_words")
+#: Characters that the mean word length may always lie outside the quartiles, as that of short clean documents varies by chance.
+LEAST_SPREAD = 1.5
+#: Thresholds lie this many interquartile ranges outside the quartiles.
 FENCE = 3.0
-#: Rows needed before a group has thresholds of its own; smaller groups use those of all documents.
+#: Rows needed before a group has thresholds of its own. Smaller groups use those of all
+#: documents that share the first grouping column, and if these are too few, of all documents.
 LEAST_GROUP = 100
 #: Thresholds are broadcast up to this many groups; each row holds a few numbers.
 BROADCAST_GROUPS = 50_000
@@ -34,6 +39,7 @@ BROADCAST_GROUPS = 50_000
 LEAST_WORDS, MOST_REPEATS = 50, 50
 
 _SYMBOLS = b"#*$%&|<>"
+_MEASURED = (*MEASURES, "n_lines")
 
 
 def _measure(text: bytes | None) -> tuple[int, ...]:
@@ -44,23 +50,24 @@ def _measure(text: bytes | None) -> tuple[int, ...]:
     again = repeated(windows)
     n_repeat_words = covered(np.flatnonzero(np.isin(windows, again)), 3, len(words)).sum() if len(again) else 0
     return (len(words), len(b"".join(words).decode()), len(data) - len(data.translate(None, _SYMBOLS)),
-            len(lines) - len(set(lines)), int(n_repeat_words))
+            len(lines) - len(set(lines)), int(n_repeat_words), len(lines))
 
 
 def _measures(texts: pa.Array) -> pa.Array:
-    values = np.array([_measure(t) for t in utf8(texts)], np.int64).reshape(-1, len(MEASURES))
-    return pa.StructArray.from_arrays([pa.array(values[:, i]) for i in range(len(MEASURES))], MEASURES)
+    values = np.array([_measure(t) for t in utf8(texts)], np.int64).reshape(-1, len(_MEASURED))
+    return pa.StructArray.from_arrays([pa.array(values[:, i]) for i in range(len(_MEASURED))], _MEASURED)
 
 
 def text_measures(text: str | Column = "text") -> Column:
     """Measures of a whole text, as a struct.
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (characters of
-    ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line) and
-    ``n_repeat_words`` (words in a 3-word window that occurs twice or more in the text).
+    ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line),
+    ``n_repeat_words`` (words in a 3-word window that occurs twice or more in the text)
+    and ``n_lines`` (lines with a word).
     A null or empty text has zeros.
     """
-    kind = "struct<" + ",".join(f"{name}:long" for name in MEASURES) + ">"
+    kind = "struct<" + ",".join(f"{name}:long" for name in _MEASURED) + ">"
     return F.arrow_udf(_measures, kind).asNondeterministic()(text)
 
 
@@ -70,37 +77,51 @@ def base_failed(m: Column) -> Column:
 
 
 def _share(m: Column, name: str) -> Column:
-    part, whole, _ = SHARES[name]
+    part, whole = LENGTH if name == "length" else SHARES[name][:2]
     return m[part] / F.greatest(m[whole], F.lit(1))
 
 
 def thresholds(docs: DataFrame, text: str = "text", by: tuple[str, ...] = ("lang", "source")) -> DataFrame:
-    """The largest acceptable shares: a row per group, and one for all documents.
+    """The largest acceptable shares and the range of mean word lengths: a row per group, and one for all documents.
 
     Columns: ``group`` (a struct of ``by``; null for all documents), ``n`` (documents
-    that pass the fixed rules) and one per share. Each value is read from a quantile
-    sketch. Sketches are built where the rows lie and merged by group, and the row for
-    all documents merges the groups' sketches, so no group's rows meet in one task.
+    that pass the fixed rules), one per share, ``shortest`` and ``longest``. Each value is
+    read from a quantile sketch. Sketches are built where the rows lie and merged by group,
+    and wider rows merge the groups' sketches, so no group's rows meet in one task.
     """
+    names = [*SHARES, "length"]
     measured = docs.select(F.struct(*by).alias("group"), text_measures(text).alias("m")).where(~base_failed(F.col("m")))
     groups = measured.groupBy("group").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(_share(F.col("m"), s)).alias(s) for s in SHARES])
+        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(_share(F.col("m"), s)).alias(s) for s in names])
     groups = groups.checkpoint()
-    overall = groups.agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(s).alias(s) for s in SHARES]).where("n > 0")
-    rows = groups.where(F.col("n") >= LEAST_GROUP).unionByName(overall, allowMissingColumns=True)
-
-    def fence(name: str) -> Column:
+    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(s).alias(s) for s in names]]
+    overall = groups.agg(*merged).where("n > 0")
+    first = F.col("group").getField(by[0])
+    wider = groups.groupBy(first.alias("first")).agg(*merged).where(F.col("n") >= LEAST_GROUP)
+    wider = wider.select("first", F.struct(*names).alias("wider"))
+    rows = groups.join(wider, first.eqNullSafe(F.col("first")), "left").select(
+        "group", "n", F.when(F.col("n") >= LEAST_GROUP, F.struct(*names)).otherwise(F.col("wider")).alias("sketches"))
+    rows = rows.where("sketches is not null").select("group", "n", "sketches.*").unionByName(overall, allowMissingColumns=True)
+
+    def quartiles(name: str) -> tuple[Column, Column, Column]:
         low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-        return F.greatest(high + FENCE * (high - low), F.lit(SHARES[name][2]))
+        return low, high, FENCE * (high - low)
 
-    return rows.select("group", "n", *[fence(s).alias(s) for s in SHARES])
+    limits = {}
+    for name, (_, _, least) in SHARES.items():
+        _, high, spread = quartiles(name)
+        limits[name] = F.greatest(high + spread, F.lit(least))
+    low, high, spread = quartiles("length")
+    spread = F.greatest(spread, F.lit(LEAST_SPREAD))
+    limits |= {"shortest": low - spread, "longest": high + spread}
+    return rows.select("group", "n", *[limit.alias(name) for name, limit in limits.items()])
 
 
 def judge(docs: DataFrame, text: str = "text", by: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """Append the text measures, ``base_failed`` and ``kept`` to every document.
 
-    A document is kept when it passes the fixed rules and none of its shares exceeds
-    its group's threshold. Null group values form groups of their own; repeated rows
+    A document is kept when it passes the fixed rules, none of its shares exceeds its
+    group's threshold and its mean word length is in its group's range. Null group values form groups of their own; repeated rows
     get the same verdict; an empty table gives an empty table. Columns of the input
     that have the names of appended ones are replaced.
     """
@@ -110,8 +131,9 @@ def judge(docs: DataFrame, text: str = "text", by: tuple[str, ...] = ("lang", "s
     m = F.col("m")
     rows = boxed(docs, key=F.struct(*by), m=text_measures(text))
     rows = rows.join(own, rows.key.eqNullSafe(own.group), "left")
-    within = F.lit(True)
+    limit = lambda name: F.coalesce(name, F.lit(overall[name] if overall else 0.0))
+    within = _share(m, "length").between(limit("shortest"), limit("longest"))
     for share in SHARES:
-        within &= _share(m, share) <= F.coalesce(share, F.lit(overall[share] if overall else 0.0))
+        within &= _share(m, share) <= limit(share)
     return unboxed(rows, **{name: m[name] for name in MEASURES},
                    base_failed=base_failed(m), kept=~base_failed(m) & within)
