@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from driftline.llm import exact, jobs, mixing, rules, similar
+from driftline.llm import exact, jobs, mixing, packing, rules, similar
 from driftline.session import job_folder
 
 #: Near copies share at least this percentage of their 5-word shingles.
@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every token piece of the mix in a training sequence."""
-    return jobs.pack_documents(docs)
+    """Place every token piece of the mix, with its token ids, in a training sequence."""
+    return packing.pack(jobs.token_pieces(docs))
 
 
 STAGES = [

@@ -43,15 +43,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Tokenise documents with the vocabulary in TOKENIZER_DIR and place every piece in a sequence."""
-    pieces = packing.tokenize(docs, os.environ["TOKENIZER_DIR"])
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The token pieces of documents by the vocabulary in TOKENIZER_DIR."""
+    return packing.tokenize(docs, os.environ["TOKENIZER_DIR"])
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every token piece of every document lies in training sequences of 1,024 tokens."""
-    return pack_documents(documents(spark, data_dir))
+    pieces = token_pieces(documents(spark, data_dir))
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
 def licence_statements(spark: SparkSession, data_dir: str) -> DataFrame:
