@@ -26,10 +26,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of near copies."""
-    groups = similar.similar_groups(docs, size=NEAR_WORDS, percent=NEAR_PERCENT)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the smallest ``doc_id`` of each group of near copies.
+
+    Documents are told apart by id and text, as some may share an id or have none.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
+    groups = similar.similar_groups(docs.select(key.alias("key"), "text"), "key", size=NEAR_WORDS, percent=NEAR_PERCENT)
+    copies = groups.where("doc_id <> component_id").select(
+        F.col("doc_id.doc_id").alias("copy"), F.col("doc_id.digest").alias("copy_digest")).distinct()
+    same = docs["doc_id"].eqNullSafe(copies["copy"]) & (F.xxhash64(docs["text"]) == copies["copy_digest"])
+    return docs.join(copies, same, "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from driftline.llm.frames import boxed, broadcast_if_small, unboxed
+from driftline.llm.frames import boxed, broadcast_if_small, unboxed, unused
 from driftline.llm.words import SEPARATORS
 
 #: Characters in the prefix hash.
@@ -61,7 +61,13 @@ def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that ``mark_copies`` keeps, each ``doc_id`` once, with their own columns."""
+    """The documents that ``mark_copies`` keeps, each text once, with their own columns.
+
+    Different texts all stay, also when they share a ``doc_id`` or have none.
+    """
     copies = mark_copies(docs.select(doc_id, text), doc_id, text)
-    gone = copies.where(~F.col("kept")).select(F.col(doc_id).alias("gone"))
-    return docs.join(gone, docs[doc_id].eqNullSafe(gone["gone"]), "left_anti").dropDuplicates([doc_id])
+    gone = copies.where(~F.col("kept")).select(F.col(doc_id).alias("gone"), F.xxhash64(squeezed(text)).alias("gone_digest"))
+    digest, = unused(docs, "digest")
+    rows = docs.withColumn(digest, F.xxhash64(squeezed(text)))
+    rows = rows.join(gone, rows[doc_id].eqNullSafe(gone["gone"]) & (rows[digest] == gone["gone_digest"]), "left_anti")
+    return rows.dropDuplicates([doc_id, digest]).drop(digest)

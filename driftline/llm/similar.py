@@ -90,16 +90,17 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Documents link when 100 * shared n-grams >= ``percent`` * all n-grams of both. The
-    component is the smallest ``doc_id`` that links reach. Documents without words link
-    with nothing. Rows that repeat a ``doc_id`` count as separate documents with the same
-    id. Ids must not be null.
+    component is the smallest ``doc_id`` that links reach, null only if none of them has
+    one. Documents without words link with nothing. Rows that repeat a ``doc_id`` count as
+    separate documents with the same id.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("digest"))
     described = _described(texts, size).checkpoint()
     common, rank = _most_common(described.where("counted").select(F.col("set").alias("gram"), "n"))
     members = described.where("not counted").drop("counted")
-    # A set is known by its smallest document, so the smallest set of a group names its component.
-    sets = members.where("n > 0").groupBy("set", "n").agg(F.min(F.struct("doc_id", "digest")).alias("least")).select(
+    # A set is known by its smallest document, one without an id only if it has no other.
+    sets = members.where("n > 0").groupBy("set", "n").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("least")).select(
         "set", "n", F.col("least.doc_id").alias("id"), "least.digest").checkpoint()
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,11 +143,10 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         (s["group"] != o["group"]) & (~F.col("outside") | (s["set"] < o["set"])) & _overlap_possible(s, o, percent)
     ).select(*_ordered(o["set"], s["set"])).distinct().join(first, ["a", "b"], "left_anti")
     links = links.union(_verified(rest, members, sets, texts, size, percent))
-    named = links.join(sets.select(F.col("set").alias("a"), F.col("id").alias("a_id")), "a").join(
-        sets.select(F.col("set").alias("b"), F.col("id").alias("b_id")), "b")
-    joined = components(named.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
-    known = sets.join(joined, sets["id"] == joined["member"], "left").select(
-        "set", F.coalesce("component", "id").alias("component")).checkpoint()
+    joined = components(links).toDF("set", "group").checkpoint()
+    names = joined.join(sets, "set").groupBy("group").agg(F.min("id").alias("component")).checkpoint()
+    joined = joined.join(broadcast_if_small(names, BROADCAST_IDS), "group")
+    known = sets.join(joined, "set", "left").select("set", F.coalesce("component", "id").alias("component")).checkpoint()
     return members.join(known, "set", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
 
@@ -214,7 +214,7 @@ def _verified(pairs: DataFrame, members: DataFrame, sets: DataFrame, texts: Data
              .withColumn("possible", F.arrow_udf(possible, "boolean")("a_map", "b_map")).where("possible").select("a", "b").checkpoint())
     needed = _ends(pairs).join(sets, "set").select("set", F.col("id").alias("of"), F.col("digest").alias("of_digest")).checkpoint()
     # Documents may share an id, so the text is found by its hash too.
-    read = texts.join(broadcast_if_small(needed, BROADCAST_IDS), (F.col("doc_id") == F.col("of")) & (F.col("digest") == F.col("of_digest")))
+    read = texts.join(broadcast_if_small(needed, BROADCAST_IDS), F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("of_digest")))
     read = read.select("set", "text").dropDuplicates(["set"]).checkpoint()
 
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
