@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from driftline.llm import credentials, exact, language, licences, mixing, packing, quality, repeats, rules, similar
+from driftline.llm import (credentials, divergence, exact, language, licences, mixing, packing, pieces, quality, repeats,
+                           rules, similar, whitening)
 from driftline.llm.frames import bucket
 
 #: Score from which a document counts as good.
@@ -93,3 +95,32 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies of every document: at least 85% of all 4-word shingles shared."""
     return similar.similar_groups(documents(spark, data_dir))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pieces of the vocabulary in TOKENIZER_DIR every document has, with hashes of its ids and of the text they give back."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    found = documents(spark, data_dir).select("doc_id", pieces.encoded(model).alias("ids"))
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                        F.sha2(pieces.decoded(model), 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the sources of every language are, and the words that mark each source."""
+    return divergence.audit_sources(documents(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding in up to 16 uncorrelated coordinates of equal spread, a row each."""
+    rows = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    points = rows.select("vec_id", whitening.on_grid().alias("point")).where("point IS NOT NULL")
+    fit = whitening.fit_whitening(points.select("point"))
+    schema = f"vec_id {rows.schema['vec_id'].dataType.simpleString()}, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fit is None:
+        return spark.createDataFrame([], schema)
+    found = points.select("vec_id", whitening.whitened(fit).alias("found"))
+    listed = found.select("vec_id", F.col("found.spread").alias("deviation"), F.posexplode("found.whitened").alias("place", "whitened"))
+    return listed.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+                         F.element_at(F.lit(fit.explained.tolist()), F.col("place") + 1).alias("explained"),
+                         F.lit(fit.identity_error).alias("identity_error"))
