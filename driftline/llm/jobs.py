@@ -100,10 +100,10 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pieces of the vocabulary in TOKENIZER_DIR every document has, with hashes of its ids and of the text they give back."""
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
-    found = documents(spark, data_dir).select("doc_id", pieces.encoded(model).alias("ids"))
-    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
-                        F.sha2(pieces.decoded(model), 256).alias("decoded_sha256"))
+    found = documents(spark, data_dir).select("doc_id", pieces.round_trip(model).alias("found"))
+    listed = F.array_join(F.col("found.ids").cast("array<string>"), " ")
+    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                        F.sha2("found.text", 256).alias("decoded_sha256"))
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import codecs
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import pairwise
 
@@ -30,13 +31,31 @@ CUTS = (f"{SPACE}*(?:[^\\W_²]+|(?:[^\\w{SPACE}]|[_²])+)|{SPACE}+", f"{SPACE}*[
 #: Words of up to this many characters are remembered with their ids.
 SHORT = 40
 #: How many words, and how many pairs of pieces, a Python process remembers.
-WORDS, PAIRS = 1 << 18, 1 << 20
+WORDS, PAIRS = 1 << 19, 1 << 20
 
 NEVER = float("inf")
 
 codecs.register_error("driftline-bytewise", lambda error: ("�", error.start + 1))
 
 
+class _Words(dict):
+    """What ``encode`` gives for a word; the last WORDS or so short words are remembered."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+        self._older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._older.get(word) or self._encode(word)
+        if len(word) <= SHORT:
+            if len(self) >= WORDS // 2:
+                self._older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class PieceVocabulary:
     """The pieces of a BPE model file's content, without user-defined or unused pieces."""
 
@@ -48,17 +67,18 @@ class PieceVocabulary:
         self._costs = {names[i]: -self._model.get_score(i) for i in numbers if not special[i]}
         self._bytes = {int(names[i][1:-1], 16): i for i in numbers if self._model.is_byte(i)}
         self._end, self._unknown = self._model.eos_id(), self._model.unk_id()
-        # Characters that occur in pieces but are none have numbers after those of pieces.
+        # Characters that are no piece have numbers after those of pieces.
         self._names = [*names, *sorted(set("".join(self._costs)) - self._costs.keys())]
+        self._characters = {name: i for i, name in enumerate(self._names) if len(name) == 1}
         self._finder = ahocorasick.Automaton()
-        for i, name in enumerate(self._names):
-            if i >= len(names) or not special[i]:
+        for i, name in enumerate(names):
+            if not special[i] and len(name) > 1:
                 self._finder.add_word(name, (i, len(name)))
         self._finder.make_automaton()
         self._words = next(found for found in (re.compile(cut).findall for cut in CUTS)
                            if all(found(piece) == [piece] for piece in self._costs))
         self._pairs: dict[int, bool] = {}
-        self._short = lru_cache(WORDS)(self._encode_word)
+        self._known = _Words(self._encode_word)
         self._texts = [b"" if special[i] else names[i].replace(SPACE, " ").encode() for i in numbers]
         for value, i in self._bytes.items():
             self._texts[i] = bytes([value])
@@ -90,15 +110,16 @@ class PieceVocabulary:
     def _encode_word(self, word: str) -> bytes:
         """The word's ids, as 32-bit numbers."""
         pairs, base = self._pairs, len(self._names)
-        # The last piece of every prefix. A character of no piece keeps -1; any piece may follow it.
-        last = [-1] * (len(word) + 1)
+        # The last piece of every prefix: its last character unless a longer piece fits.
+        last = [-1, *[self._characters.get(c, -1) for c in word]]
+        done = -1
         for at, (piece, length) in self._finder.iter(word):
-            if last[at + 1] < 0:
+            if at != done:
                 before = last[at + 1 - length]
                 pair = before * base + piece
                 fits = pairs.get(pair)
                 if self._may_follow(pair, before, piece) if fits is None else fits:
-                    last[at + 1] = piece
+                    last[at + 1], done = piece, at
         ids, at = [], len(word)
         while at:
             piece = last[at]
@@ -119,8 +140,7 @@ class PieceVocabulary:
     def encode(self, text: str) -> bytes:
         """The ids of a text and the end id, as 32-bit numbers."""
         words = self._words(self._model.normalize(text))
-        parts = [self._short(word) if len(word) <= SHORT else self._encode_word(word) for word in words]
-        return b"".join(parts) + self._end.to_bytes(4, "little")
+        return b"".join(map(self._known.__getitem__, words)) + self._end.to_bytes(4, "little")
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids. Control ids give nothing, and each stray byte U+FFFD."""
@@ -135,6 +155,11 @@ def vocabulary(model: bytes) -> PieceVocabulary:
     return PieceVocabulary(model)
 
 
+def _listed(ids: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+
 def encoded(model: bytes, text: str | Column = "text") -> Column:
     """The ids of a whole text, the end id last; a null or empty text has the end id alone.
 
@@ -143,9 +168,7 @@ def encoded(model: bytes, text: str | Column = "text") -> Column:
     """
 
     def encode(texts: pa.Array) -> pa.Array:
-        found = [vocabulary(model).encode(value or "") for value in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        return _listed([vocabulary(model).encode(value or "") for value in texts.to_pylist()])
 
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
@@ -154,6 +177,20 @@ def decoded(model: bytes, ids: str | Column = "ids") -> Column:
     """The text of a list of ids; null for null."""
 
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([None if row is None else vocabulary(model).decode(row) for row in (x.as_py() for x in lists)], pa.string())
+        ids, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
+        texts = [vocabulary(model).decode(ids[a:b].tolist()) for a, b in zip([0, *ends], ends)]
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     return F.arrow_udf(decode, "string").asNondeterministic()(ids)
+
+
+def round_trip(model: bytes, text: str | Column = "text") -> Column:
+    """A struct of ``ids`` as by ``encoded`` and ``text``, what they decode to, made in one pass."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        words = vocabulary(model)
+        ids = [words.encode(value or "") for value in texts.to_pylist()]
+        back = [words.decode(np.frombuffer(part, "<i4").tolist()) for part in ids]
+        return pa.StructArray.from_arrays([_listed(ids), pa.array(back, pa.string())], ["ids", "text"])
+
+    return F.arrow_udf(both, "struct<ids:array<int>,text:string>").asNondeterministic()(text)
