@@ -44,8 +44,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every token piece of the mix, with its token ids, in a training sequence."""
-    return packing.pack(jobs.token_pieces(docs))
+    """Place every token piece of the mix, with its token ids, in a training sequence.
+
+    Only row keys and lengths are packed; the ids join the places by key. Repeated documents
+    and those without an id have rows, and so keys, of their own.
+    """
+    pieces = jobs.token_pieces(docs).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    places = packing.pack(pieces.select(F.col("row").alias("doc_id"), "piece", "length"))
+    return pieces.join(places.select(F.col("doc_id").alias("row"), "sequence_id", "offset"), "row").drop("row")
 
 
 STAGES = [
