@@ -19,9 +19,9 @@ def guarded_zscore(value: Column, mean: Column, stddev: Column) -> Column:
 
 
 def is_outlier(z: Column, threshold: float | Column) -> Column:
-    """Two-sided, strict threshold test; NULL scores are never outliers."""
+    """Two-sided, strict threshold test; NULL and NaN scores are never outliers."""
     limit = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
-    return F.coalesce(F.abs(z) > limit, F.lit(False))
+    return F.coalesce((F.abs(z) > limit) & ~F.isnan(z), F.lit(False))
 
 
 def usable_event(user: Column, time: Column, amount: Column) -> Column:

@@ -31,25 +31,25 @@ def partitioned_copy(rows: DataFrame, root: str, time_column: str, date_column:
 
 def compact(root: str, date_column: str, key: str, time_column: str, max_files: int = 1,
             target_file_bytes: int = 512 << 20, spark=None) -> DataFrame:
-    """Rewrite the date partitions of a date table that hold more than ``max_files``
-    files into few large files; other dates are left as they are.
-
-    The number of output tasks follows the rewritten dates' size on storage
-    (``target_file_bytes`` per task, from file metadata, not a scan), and range
-    partitioning on (date, key) keeps each date in as few files as that allows. The
-    new generations become visible together, in one manifest.
+    """Rewrite the dates of a date table that have more files than their size needs into few large
+    files; other dates are left as they are.
+
+    A date needs a file for every ``target_file_bytes``, and ``max_files`` at least. One
+    more is accepted, as a date can begin in one task's file and end in the next. The
+    number of output tasks follows the size of the rewritten dates, from file metadata.
+    The new generations become visible together, and batches that a stream adds
+    meanwhile stay.
     """
     spark = spark or _active()
     manifest = storage.read_manifest(spark, root)
-    counts = storage.dated_file_counts(spark, root)
-    dates = sorted(d for d, n in counts.items() if n > max_files)
+    files = storage.dated_files(spark, root, manifest)
+    needed = {d: max(max_files, -(-sum(sizes) // target_file_bytes)) for d, sizes in files.items()}
+    dates = sorted(d for d, sizes in files.items() if len(sizes) > needed[d] + (sum(sizes) > target_file_bytes))
     if dates:
-        size = sum(storage.total_bytes(spark, p) for p in storage.dated_paths(
-            root, {**manifest, "generations": {d: manifest["generations"][d] for d in dates}}))
-        tasks = max(1, -(-size // target_file_bytes))
-        current = storage.read_dated(spark, root, dates)
+        tasks = max(1, -(-sum(sum(files[d]) for d in dates) // target_file_bytes))
+        current = storage.read_dated(spark, root, dates, manifest)
         storage.write_generations(storage.clustered(current, date_column, key, time_column, tasks), root,
-                                  date_column)
+                                  date_column, read=manifest)
     return storage.read_dated(spark, root)
 
 
@@ -57,26 +57,48 @@ def expire(root: str, date_column: str, time_column: str, as_of, keep: dt.timede
            key: str = "user_id", spark=None) -> DataFrame:
     """Retention: keep rows with ``time_column >= as_of - keep``.
 
-    Date partitions wholly before the cutoff are dropped from the table's manifest,
-    the partition holding the cutoff is rewritten without its expired rows, and
-    later partitions are not touched. Re-running with the same ``as_of`` yields the
-    same rows.
+    Date partitions wholly before the cutoff are dropped from the table's manifest, and
+    the partition holding the cutoff is rewritten if it has expired rows. Later
+    partitions are not touched. Re-running with the same ``as_of`` changes nothing.
     """
     spark = spark or _active()
     cutoff = as_utc(as_of) - keep
     day = cutoff.date()
-    live = storage.live_dates(spark, root)
+    manifest = storage.read_manifest(spark, root)
+    live = sorted(manifest["generations"]) if manifest else []
     expired = [d for d in live if dt.date.fromisoformat(d) < day]
-    if str(day) in live:
-        trimmed = storage.read_dated(spark, root, [day]).where(F.col(time_column) >= instant(cutoff))
+    at_cutoff = storage.read_dated(spark, root, [day], manifest)
+    kept = F.col(time_column) >= instant(cutoff)
+    trims = str(day) in live and not at_cutoff.where(~kept).isEmpty()
+    if trims or expired:
+        trimmed = at_cutoff.where(kept if trims else F.lit(False))
         storage.write_generations(storage.clustered(trimmed, date_column, key, time_column), root, date_column,
-                                  drop_dates=expired, replace_dates=[day])
-    elif expired:
-        storage.write_generations(spark.createDataFrame([], storage.read_dated(spark, root).schema), root,
-                                  date_column, drop_dates=expired)
+                                  drop_dates=expired, replace_dates=[day] if trims else [], read=manifest)
     return storage.read_dated(spark, root)
 
 
+def append_batches(rows: DataFrame, root: str, date_column: str, time_column: str) -> None:
+    """Add the micro-batches in ``rows``, told apart by ``batch_id``, to a date table.
+
+    Each batch is stored once: ids that the table holds are left out, also after its files
+    have been merged. Only files whose range of ids overlaps with the delivered ones are
+    looked at. The whole delivery appears at once. A batch without rows leaves no trace.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn(date_column, utc_date(F.col(time_column))).persist()
+    try:
+        low, high = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
+        if low is None and storage.read_manifest(spark, root):
+            return
+        new = rows
+        if low is not None and storage.read_manifest(spark, root):
+            stored = storage.read_dated(spark, root).where(F.col("batch_id").between(low, high))
+            new = rows.join(stored.select("batch_id").distinct(), "batch_id", "left_anti").select(rows.columns)
+        storage.append_generation(new, root, date_column)
+    finally:
+        rows.unpersist()
+
+
 def _active():
     from pyspark.sql import SparkSession
 

@@ -5,15 +5,15 @@ Three layouts are used:
 * A *plain* partitioned folder, for sinks whose partitions are replaced in place by
   dynamic partition overwrite (``write_partitions``): a replayed micro-batch or a
   re-run backfill rewrites exactly the partitions it covers.
-* A *date table with generations* (``write_generations``/``read_dated``): each
-  date partition holds numbered generations (``<date column>=D/gen=G``) and a
-  manifest log (``_manifest/NNNNNN.json``) names the current generation of every
-  live date. Rewriting a date (compaction, trimming at a retention cutoff) writes a
-  new generation; dropping a date removes it from the manifest. A new manifest is
-  created in one step, so readers see the old or the new state of each date, never
-  both or neither, and only the dates a job touches are rewritten. Files of
-  superseded generations are left for running readers; removing them is an
-  operator's decision.
+* A *date table with generations* (``write_generations``/``append_generation``/
+  ``read_dated``): each date partition holds generations (``<date column>=D/gen=G``)
+  and a manifest log (``_manifest/NNNNNN.json``) names the live ones. A stream adds a
+  generation with each micro-batch. Rewriting a date (compaction, trimming at a
+  retention cutoff) puts a new generation in place of those it read, and keeps what
+  a stream has added meanwhile. A new manifest appears in one step, so readers see the
+  old or the new state of each date, never both or neither. Files of superseded
+  generations are left for running readers; ``superseded_paths`` lists them for an
+  operator to remove.
 * A *versioned* small table (``versions``/``read_current``/``write_version``): each
   rewrite lands in a new version folder, visible once Spark commits it.
 """
@@ -127,7 +127,7 @@ def _manifest_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def read_manifest(spark: SparkSession, root: str) -> dict | None:
-    """The newest manifest: ``{"partition": column, "generations": {date: token}, "version": n}``."""
+    """The newest manifest: ``{"partition": column, "generations": {date: [token, ...]}, "version": n}``."""
     found = _manifest_versions(spark, root)
     if not found:
         return None
@@ -144,35 +144,55 @@ def read_manifest(spark: SparkSession, root: str) -> dict | None:
     return manifest
 
 
-def _commit_manifest(spark: SparkSession, root: str, version: int, partition: str, generations: dict,
-                     schema: str) -> None:
-    fs, hpath = _fs(spark, f"{root}/{MANIFEST}/{version:06d}.json")
-    out = fs.create(hpath, False)
+def _publish(spark: SparkSession, root: str, version: int, manifest: dict) -> bool:
+    """Create a manifest version under its final name once it is complete; False if another writer has taken it."""
+    fs, target = _fs(spark, f"{root}/{MANIFEST}/{version:06d}.json")
+    _, draft = _fs(spark, f"{root}/{MANIFEST}/.{version:06d}-{uuid.uuid4().hex[:12]}")
+    out = fs.create(draft, False)
     try:
-        body = json.dumps({"partition": partition, "schema": schema,
-                           "generations": dict(sorted(generations.items()))})
-        out.write(bytearray(body.encode("utf-8")))
+        out.write(bytearray(json.dumps(manifest).encode("utf-8")))
     finally:
         out.close()
+    if not fs.exists(target) and fs.rename(draft, target):
+        return True
+    fs.delete(draft, False)
+    return False
+
+
+def _change_generations(spark: SparkSession, root: str, date_column: str, schema: str, added: dict[str, str],
+                        removed: dict[str, list[str]]) -> None:
+    """Publish a manifest with some generations added and others removed, based on the newest one."""
+    while True:
+        manifest = read_manifest(spark, root) or {"version": 0, "generations": {}}
+        generations = {d: [g for g in tokens if g not in removed.get(d, [])] for d, tokens in manifest["generations"].items()}
+        for d, token in added.items():
+            generations.setdefault(d, []).append(token)
+        live = {d: tokens for d, tokens in sorted(generations.items()) if tokens}
+        if _publish(spark, root, manifest["version"] + 1, {"partition": date_column, "schema": schema, "generations": live}):
+            return
 
 
 def dated_paths(root: str, manifest: dict) -> list[str]:
     column = manifest["partition"]
-    return [f"{root}/{column}={d}/{GENERATION}={g}" for d, g in sorted(manifest["generations"].items())]
+    return [f"{root}/{column}={d}/{GENERATION}={g}" for d, tokens in sorted(manifest["generations"].items()) for g in tokens]
 
 
-def read_dated(spark: SparkSession, root: str, dates=None) -> DataFrame:
-    """The live rows of a date table (optionally only some dates, read by path)."""
-    manifest = read_manifest(spark, root)
+def read_dated(spark: SparkSession, root: str, dates=None, manifest: dict | None = None) -> DataFrame:
+    """The live rows of a date table (optionally only some dates, read by path).
+
+    ``manifest`` reads the state that an earlier ``read_manifest`` gave.
+    """
+    manifest = manifest or read_manifest(spark, root)
     if manifest is None:
         raise FileNotFoundError(f"no manifest under {root}")
     if dates is not None:
         wanted = {str(d) for d in dates}
         manifest = {**manifest, "generations": {d: g for d, g in manifest["generations"].items() if d in wanted}}
     paths = dated_paths(root, manifest)
+    schema = StructType.fromJson(json.loads(manifest["schema"]))
     if not paths:
-        return spark.createDataFrame([], StructType.fromJson(json.loads(manifest["schema"])))
-    return spark.read.option("basePath", root).parquet(*paths).drop(GENERATION)
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", root).parquet(*paths).select(schema.fieldNames())
 
 
 def live_dates(spark: SparkSession, root: str) -> list[str]:
@@ -180,40 +200,67 @@ def live_dates(spark: SparkSession, root: str) -> list[str]:
     return sorted(manifest["generations"]) if manifest else []
 
 
-def dated_file_counts(spark: SparkSession, root: str) -> dict[str, int]:
-    """Number of data files in the live generation of each date."""
+def dated_files(spark: SparkSession, root: str, manifest: dict | None) -> dict[str, list[int]]:
+    """The sizes in bytes of the live data files of each date."""
+    found: dict[str, list[int]] = {}
+    for path in dated_paths(root, manifest) if manifest else []:
+        fs, folder = _fs(spark, path)
+        sizes = [f.getLen() for f in fs.listStatus(folder) if f.getPath().getName().endswith(".parquet")]
+        found.setdefault(path.split("/")[-2].split("=", 1)[1], []).extend(sizes)
+    return found
+
+
+def superseded_paths(spark: SparkSession, root: str) -> list[str]:
+    """Generation folders that the newest manifest does not name.
+
+    They serve readers that started before it, or belong to a write that is under way or has
+    failed. Nothing here removes them.
+    """
     manifest = read_manifest(spark, root)
-    if manifest is None:
-        return {}
-    column = manifest["partition"]
-    return {
-        d: sum(1 for f in list_children(spark, f"{root}/{column}={d}/{GENERATION}={g}") if f.endswith(".parquet"))
-        for d, g in manifest["generations"].items()
-    }
+    live = {path.removeprefix(f"{root}/") for path in dated_paths(root, manifest)} if manifest else set()
+    fs, pattern = _fs(spark, f"{root}/*=*/{GENERATION}=*")
+    found = [f"{m.getPath().getParent().getName()}/{m.getPath().getName()}" for m in fs.globStatus(pattern) or []]
+    return [f"{root}/{path}" for path in sorted(found) if path not in live]
+
+
+def _write_generation(rows: DataFrame, root: str, date_column: str) -> dict[str, str]:
+    """Write rows under a fresh token; the dates that they hold, each with the token.
+
+    Files of a failed attempt never mix with a live generation. The dates written are
+    found with one glob.
+    """
+    token = f"g{uuid.uuid4().hex[:16]}"
+    rows.withColumn(GENERATION, F.lit(token)).write.mode("append").partitionBy(date_column, GENERATION).parquet(root)
+    fs, pattern = _fs(rows.sparkSession, f"{root}/{date_column}=*/{GENERATION}={token}")
+    return {m.getPath().getParent().getName().split("=", 1)[1]: token for m in fs.globStatus(pattern) or []}
 
 
-def write_generations(rows: DataFrame, root: str, date_column: str, drop_dates=(), replace_dates=()) -> None:
-    """Write rows as new generations of the dates they hold, drop ``drop_dates`` from the
+def append_generation(rows: DataFrame, root: str, date_column: str) -> None:
+    """Add rows to a date table, beside what it holds. They appear all at once."""
+    added = _write_generation(rows, root, date_column)
+    _change_generations(rows.sparkSession, root, date_column, _column_order(rows, date_column), added, {})
+
+
+def write_generations(rows: DataFrame, root: str, date_column: str, drop_dates=(), replace_dates=(),
+                      read: dict | None = None) -> None:
+    """Write rows in place of the dates they hold, drop ``drop_dates`` from the
     table, and publish both in one new manifest. Existing files are never changed.
     A date in ``replace_dates`` for which ``rows`` hold nothing is dropped too.
 
-    Every commit writes under a fresh generation token, so files of a failed attempt
-    never mix with a live generation; the dates written are found with one glob.
+    Pass the manifest that ``rows`` were read from as ``read``: generations that a stream
+    has added since then stay.
     """
     spark = rows.sparkSession
-    manifest = read_manifest(spark, root) or {"version": 0, "generations": {}, "partition": date_column}
-    version = manifest["version"] + 1
-    token = f"g{version:06d}{uuid.uuid4().hex[:8]}"
-    rows.withColumn(GENERATION, F.lit(token)).write.mode("append").partitionBy(date_column, GENERATION).parquet(root)
-    fs, pattern = _fs(spark, f"{root}/{date_column}=*/{GENERATION}={token}")
-    matches = fs.globStatus(pattern) or []
-    written = [m.getPath().getParent().getName().split("=", 1)[1] for m in matches]
-    generations = dict(manifest["generations"])
-    generations.update({d: token for d in written})
-    emptied = [str(d) for d in replace_dates if str(d) not in written]
-    for d in [*map(str, drop_dates), *emptied]:
-        generations.pop(d, None)
-    _commit_manifest(spark, root, version, date_column, generations, rows.schema.json())
+    before = (read or read_manifest(spark, root) or {"generations": {}})["generations"]
+    added = _write_generation(rows, root, date_column)
+    gone = {*added, *map(str, drop_dates), *map(str, replace_dates)}
+    _change_generations(spark, root, date_column, _column_order(rows, date_column), added,
+                        {d: before[d] for d in gone if d in before})
+
+
+def _column_order(rows: DataFrame, date_column: str) -> str:
+    """The schema of ``rows`` as a table partitioned by the date column reads back."""
+    return rows.select(*[c for c in rows.columns if c != date_column], date_column).schema.json()
 
 
 # --- layout -------------------------------------------------------------------------

@@ -17,6 +17,10 @@ def _files(root):
     return sorted(glob.glob(f"{root}/**/*.parquet", recursive=True))
 
 
+def _file_counts(spark, root):
+    return {d: len(sizes) for d, sizes in storage.dated_files(spark, root, storage.read_manifest(spark, root)).items()}
+
+
 def test_partitioned_files_are_sorted_by_user_then_newest(spark, sf001, workdir):
     root = f"{workdir}/metrics"
     out = maintenance.partition_metric_log(spark, sf001, root)
@@ -33,9 +37,9 @@ def test_partitioned_files_are_sorted_by_user_then_newest(spark, sf001, workdir)
 def test_compaction_keeps_rows_and_cuts_files(spark, sf001, workdir):
     root = f"{workdir}/metrics"
     before = sorted(tuple(r) for r in maintenance.partition_metric_log(spark, sf001, root).collect())
-    files_before = storage.dated_file_counts(spark, root)
+    files_before = _file_counts(spark, root)
     after = sorted(tuple(r) for r in maintenance.compact_metric_table(spark, sf001, root).collect())
-    files_after = storage.dated_file_counts(spark, root)
+    files_after = _file_counts(spark, root)
     assert before == after
     assert sum(files_after.values()) < sum(files_before.values())
     assert max(files_after.values()) == 1
