@@ -19,6 +19,7 @@ from driftline.plans.clock import newest_instant, resolve_as_of
 from driftline.session import job_folder
 from driftline.sources import storage
 from driftline.sources import tables as stored
+from driftline.streaming.source import run_to_completion
 
 
 def partition_metric_log(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
@@ -77,6 +78,43 @@ def expire_anomalies(spark: SparkSession, data_dir: str, as_of=None, keep: dt.ti
     return out.drop("event_date")
 
 
+#: The two tables that streams write: name, date column, time column, value column.
+STREAM_TABLES = (("window_metrics", "metric_date", "window_start", "mean_amount"),
+                 ("anomalies", "event_date", "event_time", "amount"))
+
+
+def _stream_log(spark: SparkSession, data_dir: str, log: str, prepare, table: str, date_column: str, time_column: str,
+                checkpoint: str) -> None:
+    """Stream a stored log into a date table; restarting adds only what is new in the log."""
+    schema = stored.read_table(spark, data_dir, log).schema
+    rows = spark.readStream.schema(schema).option("pathGlobFilter", f"{log}.parquet").parquet(data_dir)
+    write = lambda batch, _: tables.append_batches(prepare(batch), table, date_column, time_column)
+    run_to_completion(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+                      .trigger(availableNow=True).start())
+
+
+def maintain_stream_tables(spark: SparkSession, data_dir: str, as_of="2025-03-11T00:00:00Z", keep: dt.timedelta = RETENTION,
+                           root: str | None = None) -> DataFrame:
+    """Maintain the two tables that streams write: expire old rows and merge small files.
+
+    The metric and anomaly logs are streamed into one table each, by ``batch_id``. Rows
+    before ``as_of - keep`` then go, and dates of many files are merged. Readers see whole
+    tables all the time, and streams can go on writing to ``root``: a batch that the
+    tables hold adds nothing when it is delivered again. Returns what is left of both.
+    """
+    root = root or job_folder(spark, "stream_tables")
+    inputs = (("metric_log", tables.first_delivery_metrics), ("anomaly_log", tables.distinct_anomalies))
+    left = []
+    for (name, date_column, time_column, value), (log, prepare) in zip(STREAM_TABLES, inputs):
+        table = f"{root}/{name}"
+        _stream_log(spark, data_dir, log, prepare, table, date_column, time_column, f"{root}/_checkpoints/{name}")
+        tables.expire(table, date_column, time_column, as_of, keep, spark=spark)
+        rows = tables.compact(table, date_column, "user_id", time_column, spark=spark)
+        left.append(rows.select(F.lit(name).alias("table_name"), F.col(time_column).alias("time"), "user_id",
+                                F.col("batch_id").cast("long").alias("batch_id"), F.col(value).alias("value")))
+    return left[0].unionByName(left[1])
+
+
 def _date_range(spark: SparkSession, data_dir: str, from_date, to_date) -> tuple[dt.date, dt.date]:
     if from_date is None or to_date is None:
         newest = newest_instant(stored.events(spark, data_dir), "event_time")

@@ -195,6 +195,12 @@ def read_dated(spark: SparkSession, root: str, dates=None, manifest: dict | None
     return spark.read.option("basePath", root).parquet(*paths).select(schema.fieldNames())
 
 
+def read_dated_or_empty(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The live rows of a date table; no rows of ``schema`` before its first write."""
+    manifest = read_manifest(spark, root)
+    return read_dated(spark, root, manifest=manifest) if manifest else spark.createDataFrame([], schema)
+
+
 def live_dates(spark: SparkSession, root: str) -> list[str]:
     manifest = read_manifest(spark, root)
     return sorted(manifest["generations"]) if manifest else []
