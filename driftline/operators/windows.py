@@ -136,6 +136,24 @@ def _statistics() -> list[Column]:
     ]
 
 
+def stats_of_windows(events: DataFrame, windows: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
+    """``window_stats`` of just the distinct (key, ``window_end``) rows of ``windows``.
+
+    Only events of panes in these windows are aggregated.
+    """
+    last = F.floor(F.unix_micros("window_end") / F.lit(cfg.slide_micros)).cast("long") - 1
+    panes = windows.select(cfg.key, F.explode(F.sequence(last - cfg.panes_per_window + 1, last)).alias("_pane")).distinct()
+    near = events.withColumn("_pane", pane_of(F.col(cfg.time), cfg)).join(panes, [cfg.key, "_pane"], "left_semi")
+    return window_stats(near.drop("_pane"), cfg).join(windows, [cfg.key, "window_end"], "left_semi")
+
+
+def windows_of(events: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
+    """The distinct (key, ``window_end``) of all windows that hold one of the events."""
+    panes = events.select(cfg.key, pane_of(F.col(cfg.time), cfg).alias("_pane")).distinct()
+    ends = panes.select(cfg.key, F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + cfg.panes_per_window)).alias("_end"))
+    return ends.distinct().select(cfg.key, F.timestamp_micros(F.col("_end") * F.lit(cfg.slide_micros)).alias("window_end"))
+
+
 #: Newest pane of the window an event is scored against, relative to the event's own pane.
 NEWEST_PANE = {"current": 0, "prior": -1}
 

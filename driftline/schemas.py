@@ -99,6 +99,8 @@ ANOMALY = StructType(
 #: Stored tables written by the streaming jobs (partition columns last).
 LANDED_TABLE = StructType(DECODED_EVENT.fields + [
     StructField("event_date", DateType()), StructField("batch_id", IntegerType())])
+LATE_TABLE = StructType(DECODED_EVENT.fields + [
+    StructField("batch_id", IntegerType()), StructField("watermark", TimestampType()), StructField("event_date", DateType())])
 QUARANTINE_TABLE = StructType([
     StructField("msg_offset", LongType()), StructField("msg_partition", IntegerType()),
     StructField("raw_value", StringType()), StructField("reason", StringType()),

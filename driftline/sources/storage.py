@@ -68,6 +68,18 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
+def put_in_order(spark: SparkSession, folder: str, column: str) -> None:
+    """Give the files of a folder partitioned by a whole number ascending modification times.
+
+    File streams read files in that order. Needs a file system that can set these times.
+    """
+    fs, pattern = _fs(spark, f"{folder}/{column}=*/*.parquet")
+    paths = [m.getPath() for m in fs.globStatus(pattern) or []]
+    first = 1_000_000_000_000
+    for place, path in enumerate(sorted(paths, key=lambda p: int(p.getParent().getName().split("=", 1)[1]))):
+        fs.setTimes(path, first + 1000 * place, -1)
+
+
 # --- versioned tables ---------------------------------------------------------------
 
 
