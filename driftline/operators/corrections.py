@@ -47,6 +47,23 @@ def live_baselines(events: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFram
     ).where("_past IS NULL").drop("_past")
 
 
+def score_on_arrival(events: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
+    """Score every event against the events of its user's window before its pane that arrived
+    before it (smaller ``msg_offset``). Events without any give no row.
+
+    Adds ``z_score``, ``window_mean``, ``window_stddev`` and ``flagged``.
+    """
+    settled = score_event_time(events, "prior", cfg)
+    both = settled.join(live_baselines(events, cfg), "msg_offset", "left")
+    overtaken = F.col("live_count").isNotNull()
+    seen = both.where(~overtaken | (F.col("live_count") > 0)).select(
+        *events.columns,
+        F.when(overtaken, F.col("live_mean")).otherwise(F.col("window_mean")).alias("window_mean"),
+        F.when(overtaken, F.col("live_stddev")).otherwise(F.col("window_stddev")).alias("window_stddev"))
+    z = guarded_zscore(F.col(cfg.value), F.col("window_mean"), F.col("window_stddev"))
+    return seen.withColumn("z_score", z).withColumn("flagged", is_outlier(F.col("z_score"), cfg.threshold))
+
+
 def flag_corrections(events: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """Events flagged live, with all late events in, or both: ``withdrawn``, ``added``, ``kept``.
 
