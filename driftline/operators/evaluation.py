@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.config import LOCATIONS, DetectorConfig
@@ -145,3 +147,40 @@ def threshold_sweep(labelled: DataFrame, thresholds=DEFAULT_THRESHOLDS, cfg: Det
 def precision_recall(labelled: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """Exactly one row of tp, fp, fn, precision and recall at the configured threshold."""
     return threshold_sweep(labelled, (cfg.threshold,), cfg).drop("threshold")
+
+
+def best_thresholds(scores: DataFrame, planted: int, detectors: Sequence[str], usual: float = 3.0) -> DataFrame:
+    """For each of the ``detectors`` the threshold with the highest F1, the largest one on a tie.
+
+    ``scores`` has a ``detector``, a ``score`` and the label ``injected`` of each scored
+    event; ``planted`` is the number of all planted outliers, scored or not. Candidates are
+    ``usual``, whose F1 is given too, and every absolute score. Equal scores are counted
+    first. What lies above a score is then summed up within and over ranges of scores, so
+    no task sorts all scores of a detector.
+    """
+    size = F.abs("score")
+    counted = scores.where(F.col("score").isNotNull() & ~F.isnan("score")).groupBy("detector", size.alias("threshold")).agg(
+        F.count_if("injected").alias("hits"), F.count_if(~F.col("injected")).alias("alarms"))
+    none = F.lit(0).cast("long")
+    usual_one = scores.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, detectors))), F.lit(float(usual)), none, none)
+    scale = F.floor(F.ln(1 + F.least("threshold", F.lit(1e300))) * 256)
+    rows = counted.union(usual_one).groupBy("detector", "threshold").agg(
+        F.sum("hits").alias("hits"), F.sum("alarms").alias("alarms")).withColumn("range", scale)
+
+    higher = Window.partitionBy("detector").orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("detector", "range").agg(F.sum("hits").alias("h"), F.sum("alarms").alias("a")).select(
+        "detector", "range", F.sum("h").over(higher).alias("hits_over"), F.sum("a").over(higher).alias("alarms_over"))
+    above = Window.partitionBy("detector", "range").orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, -1)
+    total = lambda inside, outside: F.coalesce(F.sum(inside).over(above), none) + F.coalesce(outside, none)
+    flagged = rows.join(ranges, ["detector", "range"]).select(
+        "detector", "threshold", total("hits", F.col("hits_over")).alias("tp"), total("alarms", F.col("alarms_over")).alias("fp"))
+    missed = F.lit(planted) - F.col("tp")
+    f1 = F.coalesce(F.try_divide(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + missed), F.lit(0.0))
+    judged = flagged.select("*", missed.alias("fn"), f1.alias("f1"))
+    best = F.max(F.struct("f1", "threshold", "tp", "fp", "fn")).alias("best")
+    at_usual = F.max(F.when(F.col("threshold") == usual, F.col("f1"))).alias("f1_at_usual")
+    return judged.groupBy("detector").agg(best, at_usual).select(
+        "detector", "best.threshold", "best.tp", "best.fp", "best.fn",
+        F.try_divide("best.tp", F.col("best.tp") + F.col("best.fp")).alias("precision"),
+        F.try_divide("best.tp", F.col("best.tp") + F.col("best.fn")).alias("recall"), "best.f1", "f1_at_usual")

@@ -26,10 +26,15 @@ def spending_profiles(events: DataFrame) -> DataFrame:
     ).where("sigma > 0")
 
 
+def profile_scores(events: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Events with ``log_z``, the deviations between their amount and their user's typical one
+    on a logarithmic scale. Amounts up to zero and users without a profile give nothing."""
+    return join_per_key(events.where("amount > 0"), profiles, "user_id").withColumn(
+        "log_z", (F.ln("amount") - F.col("mu")) / F.col("sigma"))
+
+
 def profile_outliers(events: DataFrame, profiles: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Events whose amount lies more than ``threshold`` deviations from their user's
     typical amount on a logarithmic scale."""
-    scored = join_per_key(events.where("amount > 0"), profiles, "user_id").withColumn(
-        "log_z", (F.ln("amount") - F.col("mu")) / F.col("sigma"))
-    return scored.where(is_outlier(F.col("log_z"), threshold)).select(
+    return profile_scores(events, profiles).where(is_outlier(F.col("log_z"), threshold)).select(
         "msg_offset", "event_time", "user_id", "amount", "log_z", F.exp("mu").alias("typical_amount"), "history_count")

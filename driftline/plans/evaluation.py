@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from driftline.operators import evaluation
+from driftline.operators import evaluation, ingest, profiles, revisions, scoring
 from driftline.sources import tables
 
 
@@ -41,3 +42,20 @@ def threshold_sweep(spark: SparkSession, data_dir: str, thresholds=evaluation.DE
 def label_threshold_sweep(spark: SparkSession, data_dir: str, thresholds=evaluation.DEFAULT_THRESHOLDS) -> DataFrame:
     """Detection quality against the producer's own labels carried in the landed events."""
     return evaluation.threshold_sweep(tables.events(spark, data_dir), thresholds)
+
+
+def tune_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold that best separates planted outliers from normal spending on the topic,
+    for three detectors: each user's ``latest`` stored window, the ``prior`` five minutes, and
+    the long-term spending ``profile``."""
+    events = ingest.decode_messages(tables.messages(spark, data_dir))
+    latest = scoring.score_against_baseline(events, revisions.latest_baseline(tables.metric_log(spark, data_dir)))
+    profile = profiles.profile_scores(events, profiles.spending_profiles(tables.events(spark, data_dir)))
+    found = None
+    for detector, scored, score in (("latest", latest, "z_score"), ("prior", scoring.score_event_time(events, "prior"), "z_score"),
+                                    ("profile", profile, "log_z")):
+        rows = scored.where("injected_anomaly IS NOT NULL").select(
+            F.lit(detector).alias("detector"), F.col(score).alias("score"), F.col("injected_anomaly").alias("injected"))
+        found = rows if found is None else found.unionByName(rows)
+    planted = events.agg(F.count_if("injected_anomaly")).first()[0]
+    return evaluation.best_thresholds(found, planted, ["latest", "prior", "profile"]).withColumnRenamed("f1_at_usual", "f1_at_3")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.operators import dedupe, ingest
+from driftline.operators import dedupe, health, ingest
 from driftline.session import job_folder
 from driftline.sources import storage, tables
 from driftline.streaming.republish import topic_partition
@@ -40,3 +40,8 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly log reduced to one row per flagged event."""
     return dedupe.dedupe_anomalies(tables.anomaly_log(spark, data_dir))
+
+
+def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, invalid, resent and late records and delays of the topic, every five minutes of arrival."""
+    return health.topic_health(tables.messages(spark, data_dir))
