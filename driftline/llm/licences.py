@@ -81,10 +81,10 @@ SENTENCES = tuple((name, word, _pattern(words)) for name, word, words in (
      r"redistributions in binary form must reproduce the above copyright notice this list of conditions and the following"
      r" disclaimer in the documentation and or other materials provided with the distribution"),
     ("bsd-endorsement", "endorse",
-     r"neither the names? of [^;]{1,200}? may be used to endorse or promote products derived from this software without"
+     r"neither the names? of (?:(?!neither the name)[^;])+? may be used to endorse or promote products derived from this software without"
      r" specific prior written permission"),
     ("mpl-2.0-grant", "mozilla", r"this source code form is subject to the terms of the mozilla public license v\.? ?2\.0"),
-    ("cc0-waiver", "waived", r"to the extent possible under law [^;]{1,300}? waived all copyright and related or neighbou?ring rights"),
+    ("cc0-waiver", "waived", r"to the extent possible under law (?:(?!to the extent possible)[^;])+? waived all copyright and related or neighbou?ring rights"),
 ))
 
 #: Licence rules: the identifiers that must follow each other, and the licence they

@@ -16,23 +16,21 @@ from driftline.llm.words import Stretches, covered, hashes, repeated, utf8
 
 #: Text measures added by ``text_measures``.
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-#: Shares compared with adaptive thresholds: numerator, denominator, and the least
-#: threshold. The least threshold keeps a document with a stray symbol or a refrain
-#: in a group in which most documents have none.
+#: Shares compared with the corpus: numerator, denominator, and what is added to each. The
+#: additions stand for text that every document is given first, so that a stray symbol or
+#: the chance of a short text weighs little and the shares of most documents differ.
 SHARES = {
-    "symbols": ("n_symbols", "word_chars", 0.05),
-    "repeats": ("n_repeat_words", "n_words", 0.45),
-    "dup_lines": ("n_dup_lines", "n_lines", 0.35),
+    "symbols": ("n_symbols", "word_chars", 5, 1000),
+    "repeats": ("n_repeat_words", "n_words", 30, 100),
+    "dup_lines": ("n_dup_lines", "n_lines", 2, 6),
+    "length": ("word_chars", "n_words", 500, 100),
 }
-#: Characters per word, which must be neither far below nor far above what is usual.
-LENGTH = ("word_chars", "n_words")
-#: Characters that the mean word length may always lie outside the quartiles, as that of short clean documents varies by chance.
-LEAST_SPREAD = 1.5
+#: The share that can also be too small: characters per word.
+TWO_SIDED = "length"
 #: Thresholds lie this many interquartile ranges outside the quartiles.
 FENCE = 3.0
-#: Rows needed before a group has thresholds of its own. Smaller groups use those of all
-#: documents that share the first grouping column, and if these are too few, of all documents.
-LEAST_GROUP = 100
+#: A group's quartiles count as much as those of the wider group when it has this many documents.
+PRIOR = 10
 #: Thresholds are broadcast up to this many groups; each row holds a few numbers.
 BROADCAST_GROUPS = 50_000
 #: Base rules: fewest words, and the largest percentage of words in repeated 3-word windows.
@@ -77,63 +75,63 @@ def base_failed(m: Column) -> Column:
 
 
 def _share(m: Column, name: str) -> Column:
-    part, whole = LENGTH if name == "length" else SHARES[name][:2]
-    return m[part] / F.greatest(m[whole], F.lit(1))
+    part, whole, more, longer = SHARES[name]
+    return (m[part] + more) / (m[whole] + longer)
 
 
 def thresholds(docs: DataFrame, text: str = "text", by: tuple[str, ...] = ("lang", "source")) -> DataFrame:
-    """The largest acceptable shares and the range of mean word lengths: a row per group, and one for all documents.
+    """The range of acceptable shares of every group: ``group`` (a struct of ``by``), ``n`` (documents
+    that pass the fixed rules), and for each share a struct of ``low`` and ``high``.
 
-    Columns: ``group`` (a struct of ``by``; null for all documents), ``n`` (documents
-    that pass the fixed rules), one per share, ``shortest`` and ``longest``. Each value is
-    read from a quantile sketch. Sketches are built where the rows lie and merged by group,
-    and wider rows merge the groups' sketches, so no group's rows meet in one task.
+    Quartiles are read from quantile sketches. Sketches are built where the rows lie and
+    merged by group, and wider groups merge their sketches, so no group's rows meet in
+    one task. The fewer documents a group has, the more its quartiles lean on those of all
+    documents that share the first grouping column, and these in turn on those of all.
     """
-    names = [*SHARES, "length"]
     measured = docs.select(F.struct(*by).alias("group"), text_measures(text).alias("m")).where(~base_failed(F.col("m")))
     groups = measured.groupBy("group").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(_share(F.col("m"), s)).alias(s) for s in names])
-    groups = groups.checkpoint()
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(s).alias(s) for s in names]]
-    overall = groups.agg(*merged).where("n > 0")
+        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(_share(F.col("m"), s)).alias(s) for s in SHARES])
     first = F.col("group").getField(by[0])
-    wider = groups.groupBy(first.alias("first")).agg(*merged).where(F.col("n") >= LEAST_GROUP)
-    wider = wider.select("first", F.struct(*names).alias("wider"))
-    rows = groups.join(wider, first.eqNullSafe(F.col("first")), "left").select(
-        "group", "n", F.when(F.col("n") >= LEAST_GROUP, F.struct(*names)).otherwise(F.col("wider")).alias("sketches"))
-    rows = rows.where("sketches is not null").select("group", "n", "sketches.*").unionByName(overall, allowMissingColumns=True)
-
-    def quartiles(name: str) -> tuple[Column, Column, Column]:
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-        return low, high, FENCE * (high - low)
-
-    limits = {}
-    for name, (_, _, least) in SHARES.items():
-        _, high, spread = quartiles(name)
-        limits[name] = F.greatest(high + spread, F.lit(least))
-    low, high, spread = quartiles("length")
-    spread = F.greatest(spread, F.lit(LEAST_SPREAD))
-    limits |= {"shortest": low - spread, "longest": high + spread}
-    return rows.select("group", "n", *[limit.alias(name) for name, limit in limits.items()])
+    groups = groups.withColumn("first", first).checkpoint()
+
+    def quartiles(rows: DataFrame, name: str) -> Column:
+        return F.struct("n", *[F.array(*[F.kll_sketch_get_quantile_double(s, F.lit(q)) for q in (0.25, 0.75)]).alias(s)
+                               for s in SHARES]).alias(name)
+
+    def leaning(own: str, wider: Column, share: str, place: int) -> Column:
+        n = F.col(own)["n"]
+        return (n * F.col(own)[share][place] + PRIOR * wider) / (n + PRIOR)
+
+    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(s).alias(s) for s in SHARES]]
+    wider = groups.groupBy("first").agg(*merged)
+    whole = groups.agg(*merged).where("n > 0")
+    whole = whole.select(quartiles(whole, "whole")).first()
+    wider = wider.select(F.col("first").alias("wider_first"), quartiles(wider, "wider"))
+    rows = groups.select("group", "first", quartiles(groups, "own")).join(wider, F.col("first").eqNullSafe(F.col("wider_first")))
+    limits = []
+    for share in SHARES:
+        low, high = (leaning("own", leaning("wider", F.lit(whole.whole[share][i] if whole else None), share, i), share, i) for i in (0, 1))
+        limits.append(F.struct((low - FENCE * (high - low)).alias("low"), (high + FENCE * (high - low)).alias("high")).alias(share))
+    return rows.select("group", F.col("own.n").alias("n"), *limits)
 
 
 def judge(docs: DataFrame, text: str = "text", by: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """Append the text measures, ``base_failed`` and ``kept`` to every document.
 
-    A document is kept when it passes the fixed rules, none of its shares exceeds its
-    group's threshold and its mean word length is in its group's range. Null group values form groups of their own; repeated rows
+    A document is kept when it passes the fixed rules, none of its shares of symbols,
+    repeated words and repeated lines exceeds its group's threshold, and its words are
+    neither too short nor too long for its group. A document without symbols or repeats
+    never fails for them. Null group values form groups of their own; repeated rows
     get the same verdict; an empty table gives an empty table. Columns of the input
     that have the names of appended ones are replaced.
     """
-    limits = thresholds(docs, text, by).checkpoint()
-    overall = limits.where(F.col("group").isNull()).first()
-    own = broadcast_if_small(limits.where(F.col("group").isNotNull()), BROADCAST_GROUPS)
+    limits = broadcast_if_small(thresholds(docs, text, by).checkpoint(), BROADCAST_GROUPS)
     m = F.col("m")
     rows = boxed(docs, key=F.struct(*by), m=text_measures(text))
-    rows = rows.join(own, rows.key.eqNullSafe(own.group), "left")
-    limit = lambda name: F.coalesce(name, F.lit(overall[name] if overall else 0.0))
-    within = _share(m, "length").between(limit("shortest"), limit("longest"))
-    for share in SHARES:
-        within &= _share(m, share) <= limit(share)
+    rows = rows.join(limits, rows.key.eqNullSafe(limits.group), "left")
+    within = _share(m, TWO_SIDED) >= F.col(TWO_SIDED)["low"]
+    for share, (part, *_) in SHARES.items():
+        within &= (m[part] == 0) | (_share(m, share) <= F.col(share)["high"])
+    # Groups without thresholds have no document that passes the fixed rules.
     return unboxed(rows, **{name: m[name] for name in MEASURES},
-                   base_failed=base_failed(m), kept=~base_failed(m) & within)
+                   base_failed=base_failed(m), kept=~base_failed(m) & F.coalesce(within, F.lit(False)))
