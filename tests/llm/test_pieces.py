@@ -6,7 +6,6 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from driftline.llm import jobs, pieces
