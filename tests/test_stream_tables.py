@@ -1,7 +1,5 @@
 """Tables that streams append to while maintenance expires and merges them."""
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from driftline.operators import tables
