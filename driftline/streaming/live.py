@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from driftline.config import DetectorConfig
 from driftline.operators.corrections import score_on_arrival
 from driftline.operators.ingest import classify_messages, rejected_records, valid_events
-from driftline.operators.scoring import score_event_time
-from driftline.operators.tables import append_batches
+from driftline.operators.scoring import score_against_baseline, score_event_time
+from driftline.operators.tables import append_batches, upsert_baselines
 from driftline.operators.windows import stats_of_windows, windows_of
 from driftline.schemas import LANDED_TABLE
 from driftline.sources import storage
@@ -46,13 +46,17 @@ def landed_near(spark: SparkSession, landed: str, events: DataFrame, batch_id: i
 
 
 def detector_batch_writer(paths: DetectorPaths, cfg: DetectorConfig = DEFAULT,
-                          after: Callable[[DataFrame, int], None] | None = None):
+                          after: Callable[[DataFrame, int], None] | None = None, baseline: str = "prior"):
     """A ``foreachBatch`` function that lands, measures and scores one micro-batch of raw records.
 
-    Events are scored against their user's previous window, over all that has arrived up
-    to this micro-batch. ``after`` is called with the raw records and the batch id once the
-    tables hold the micro-batch. Empty micro-batches are skipped.
+    With the ``baseline`` "prior", events are scored against their user's previous window,
+    over all that has arrived up to this micro-batch. With "newest" it is the user's newest
+    stored window, this micro-batch's included, whatever the event's own time; a snapshot at
+    ``paths.snapshot`` holds one row per user. ``after`` is called with the raw records and
+    the batch id once the tables hold the micro-batch. Empty micro-batches are skipped.
     """
+    if baseline not in ("prior", "newest"):
+        raise ValueError(f"unknown baseline {baseline!r}; use 'prior' or 'newest'")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -66,10 +70,14 @@ def detector_batch_writer(paths: DetectorPaths, cfg: DetectorConfig = DEFAULT,
             append_batches(events.withColumn("batch_id", number), paths.landed, "event_date", "event_time")
             near = landed_near(spark, paths.landed, events, batch_id, cfg).persist()
             stamp = [F.current_timestamp().alias("inserted_at"), number.alias("batch_id")]
-            append_batches(stats_of_windows(near, windows_of(events, cfg), cfg).select("*", *stamp),
-                           paths.revisions, "metric_date", "window_start")
-            scored = score_event_time(events, "prior", cfg, baseline_events=near)
+            changed = stats_of_windows(near, windows_of(events, cfg), cfg).select("*", *stamp).persist()
+            append_batches(changed, paths.revisions, "metric_date", "window_start")
+            if baseline == "newest":
+                scored = score_against_baseline(events, upsert_baselines(changed, paths.snapshot), cfg)
+            else:
+                scored = score_event_time(events, "prior", cfg, baseline_events=near)
             append_batches(scored.where("flagged").select(*FLAGGED, *stamp), paths.anomalies, "event_date", "event_time")
+            changed.unpersist()
             near.unpersist()
             if after:
                 after(batch, batch_id)
