@@ -8,6 +8,8 @@ values with a fixed form are always reported; opaque tokens only when they look
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 #: Kinds that are always reported: pattern, group that holds the value, least characters of the value.
@@ -25,6 +27,24 @@ OPAQUE = {
 KINDS = (*FIXED, *OPAQUE)
 #: A value held by more owners than this is an example.
 MOST_OWNERS = 2
+#: Behind every place in a text.
+_FAR = 2**31 - 1
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value of an array combined with all before it, in n log n steps.
+
+    Every pass combines each value with the one twice as far back as in the pass before.
+    Appending to a list in ``aggregate`` would copy the list for every value.
+    """
+    steps = F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda step: step < F.size(values))
+    return F.aggregate(steps, values, lambda sofar, step: F.transform(
+        sofar, lambda value, i: F.when(i < step, value).otherwise(combine(F.get(sofar, i - step), value))))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _spans(text: Column, kind: str) -> Column:
@@ -37,18 +57,37 @@ def _spans(text: Column, kind: str) -> Column:
     rank = KINDS.index(kind)
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     matches = F.arrays_zip(whole.alias("whole"), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
-                           F.slice(F.split(text, pattern, -1), F.lit(1), F.size(whole)).alias("before"))
-    empty = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,value:string>>)")
+                           F.split(text, pattern, -1).alias("before"))
+    # The text behind the last match has no match of its own.
+    matches = F.filter(matches, lambda m: m["whole"].isNotNull())
+
+    def placed(matches: Column) -> Column:
+        lengths = F.transform(matches, lambda m: F.length(m["before"]) + F.length(m["whole"]))
+        return _with(_with(lengths, lambda n: _running(n, lambda a, b: a + b)), lambda ends: F.transform(matches, lambda m, i: F.struct(
+            (F.get(ends, i) - F.length(m["whole"])).alias("start"), F.lit(rank).alias("rank"),
+            F.get(ends, i).alias("end"), m["value"].alias("value"))))
+
+    return F.filter(_with(matches, placed), lambda s: F.length(s["value"]) >= least)
+
+
+def _clear_of(spans: Column, others: Column) -> Column:
+    """The ``spans`` that overlap none of the ``others``.
+
+    In order of start, an earlier span overlaps one if the greatest end so far lies behind its
+    start, and a later span does if the least start from there on lies before its end.
+    """
+    tagged = lambda rows, ours: F.transform(rows, lambda s: F.struct(s["start"].alias("start"), F.lit(ours).alias("ours"), s.alias("span")))
 
-    def step(state: Column, match: Column) -> Column:
-        start = state["at"] + F.length(match["before"])
-        end = start + F.length(match["whole"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), match["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+    def kept(all_: Column) -> Column:
+        ends = F.transform(all_, lambda s: F.when(s["ours"], F.lit(0)).otherwise(s["span"]["end"]))
+        starts = F.reverse(F.transform(all_, lambda s: F.when(s["ours"], F.lit(_FAR)).otherwise(s["start"])))
+        before = _with(ends, lambda n: _running(n, F.greatest))
+        behind = F.reverse(_with(starts, lambda n: _running(n, F.least)))
+        return _with(F.struct(before.alias("before"), behind.alias("behind")), lambda reach: F.filter(all_, lambda s, i: s["ours"] & (
+            F.get(reach["before"], i) <= s["start"]) & (F.get(reach["behind"], i) >= s["span"]["end"])))
 
-    placed = F.aggregate(matches, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda state: state["found"])
-    long_enough = F.filter(placed, lambda s: F.length(s["value"]) >= least)
-    return F.when(F.size(whole) > 0, long_enough).otherwise(empty)
+    ordered = F.array_sort(F.concat(tagged(spans, True), tagged(others, False)))
+    return F.transform(_with(ordered, kept), lambda s: s["span"])
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repository: str = "source",
@@ -67,7 +106,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
     name = lambda column: F.coalesce(F.col(column).cast("string"), F.lit(""))
     texts = docs.select(F.col(doc_id).alias("doc_id"), name(repository).alias("repository"),
                         name(owner or repository).alias("owner"), fixed.alias("fixed"), opaque.alias("opaque"))
-    clear = F.filter("opaque", lambda s: ~F.exists("fixed", lambda f: (s["start"] < f["end"]) & (f["start"] < s["end"])))
+    clear = F.when(F.size("opaque") > 0, _clear_of(F.col("opaque"), F.col("fixed"))).otherwise(F.col("opaque"))
     hashed = lambda s: F.struct(s["start"], s["rank"], s["end"], F.sha2(s["value"], 256).alias("value"))
     texts = texts.select("doc_id", "repository", "owner", F.transform(F.concat("fixed", clear), hashed).alias("spans")).checkpoint()
     # Row numbers of a checkpoint never change, so they tell repeated rows apart.

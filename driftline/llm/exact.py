@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from driftline.llm.frames import boxed, broadcast_if_small, unboxed, unused
+from driftline.llm.frames import broadcast_if_small, unboxed, unused
 from driftline.llm.words import SEPARATORS
 
 #: Characters in the prefix hash.
@@ -25,13 +25,14 @@ def squeezed(text: str | Column = "text") -> Column:
     return plain
 
 
-def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Append ``keep_id``, ``group_size`` and ``kept`` to every document.
 
     Texts are equal when they are identical without white space; null counts as empty.
     Of equal texts the one with the most characters stays, then the smallest ``doc_id``
     (null last). Rows that repeat a kept document's ``doc_id`` and text are all marked
-    ``kept``. Columns of the input with the names of appended ones are replaced.
+    ``kept``. Columns of the input with the names of appended ones are replaced. ``keep``
+    names the input columns to return (all by default); texts are shuffled only if it has them.
     """
     plain = squeezed(text)
     length, prefix = F.length(plain), F.xxhash64(F.substring(plain, 1, PREFIX))
@@ -40,15 +41,18 @@ def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
              .join(broadcast_if_small(lengths, BROADCAST_GROUPS), "length", "left_semi")
              .groupBy("length", "prefix").count().where("count > 1")
              .select(F.col("length").alias("same_length"), F.col("prefix").alias("same_prefix")).checkpoint())
-    rows = boxed(docs, id=F.col(doc_id), text=F.col(text))
-    plain = squeezed("text")
-    rows = rows.join(
-        broadcast_if_small(alike, BROADCAST_GROUPS),
-        (F.length(plain) == F.col("same_length")) & (F.xxhash64(F.substring(plain, 1, PREFIX)) == F.col("same_prefix")), "left")
+    # A broadcast join leaves texts in place, so only those that share a group are hashed after
+    # it. Any other join would shuffle the texts; then all are hashed before it.
+    few = alike.count() <= BROADCAST_GROUPS
+    rows = docs.select(F.struct(*(docs.columns if keep is None else keep)).alias("row"), F.col(doc_id).alias("id"), length.alias("length"),
+                       prefix.alias("prefix"), F.length(F.coalesce(text, F.lit(""))).alias("chars"),
+                       (F.col(text) if few else F.sha2(plain, 256)).alias("content"))
+    rows = rows.join(F.broadcast(alike) if few else alike,
+                     (F.col("length") == F.col("same_length")) & (F.col("prefix") == F.col("same_prefix")), "left")
     # Documents without a partner join on their own id, so that they spread over all tasks.
-    content = F.when(F.col("same_length").isNotNull(), F.sha2(plain, 256))
+    content = F.when(F.col("same_length").isNotNull(), F.sha2(squeezed("content"), 256) if few else F.col("content"))
     rows = rows.select("row", "id", F.coalesce(content, F.col("id").cast("string"), F.lit("")).alias("content"),
-                       content.isNotNull().alias("alike"), F.length(F.coalesce("text", F.lit(""))).alias("chars"))
+                       F.col("same_length").isNotNull().alias("alike"), "chars")
     # min_by ignores null keys, so a null id is given the last place by its flag.
     groups = (rows.where("alike").groupBy("content").agg(
         F.count(F.lit(1)).alias("group_size"),
@@ -65,8 +69,8 @@ def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     Different texts all stay, also when they share a ``doc_id`` or have none.
     """
-    copies = mark_copies(docs.select(doc_id, text), doc_id, text)
-    gone = copies.where(~F.col("kept")).select(F.col(doc_id).alias("gone"), F.xxhash64(squeezed(text)).alias("gone_digest"))
+    keys = docs.select(F.col(doc_id).alias("gone"), F.col(text).alias("text"), F.xxhash64(squeezed(text)).alias("gone_digest"))
+    gone = mark_copies(keys, "gone", keep=["gone", "gone_digest"]).where(~F.col("kept")).select("gone", "gone_digest")
     digest, = unused(docs, "digest")
     rows = docs.withColumn(digest, F.xxhash64(squeezed(text)))
     rows = rows.join(gone, rows[doc_id].eqNullSafe(gone["gone"]) & (rows[digest] == gone["gone_digest"]), "left_anti")

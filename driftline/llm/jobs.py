@@ -34,9 +34,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy that stays for it and the hash of its text without white space."""
-    digest = F.sha2(exact.squeezed(), 256).alias("text_sha256")
-    marked = exact.mark_copies(documents(spark, data_dir).select("doc_id", "text"))
-    return marked.select("doc_id", "keep_id", "group_size", "kept", digest)
+    docs = documents(spark, data_dir).select("doc_id", "text", F.sha2(exact.squeezed(), 256).alias("text_sha256"))
+    marked = exact.mark_copies(docs, keep=["doc_id", "text_sha256"])
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +64,16 @@ def licence_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every document holds credentials: counts by kind, and all spans as text."""
+    """Where every document holds credentials: counts by kind, all spans as text, and how many
+    of them hold live-looking values or values that many owners have copied."""
     found = credentials.find_secrets(documents(spark, data_dir))
     listed = lambda kinds: F.array_join(F.transform(
         F.filter("secrets", lambda s: s["kind"].isin(*kinds)), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in credentials.FIXED]
     return found.select("doc_id", *counts, F.sha2(listed(credentials.FIXED), 256).alias("base_sha256"),
-                        listed(credentials.KINDS).alias("spans"))
+                        listed(credentials.KINDS).alias("spans"),
+                        F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"),
+                        F.size(F.filter("secrets", lambda s: ~s["live"])).cast("long").alias("n_copied"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
