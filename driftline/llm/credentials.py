@@ -55,19 +55,20 @@ def _spans(text: Column, kind: str) -> Column:
     """
     pattern, group, least = (FIXED | OPAQUE)[kind]
     rank = KINDS.index(kind)
-    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    matches = F.arrays_zip(whole.alias("whole"), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
-                           F.split(text, pattern, -1).alias("before"))
-    # The text behind the last match has no match of its own.
-    matches = F.filter(matches, lambda m: m["whole"].isNotNull())
-
-    def placed(matches: Column) -> Column:
-        lengths = F.transform(matches, lambda m: F.length(m["before"]) + F.length(m["whole"]))
-        return _with(_with(lengths, lambda n: _running(n, lambda a, b: a + b)), lambda ends: F.transform(matches, lambda m, i: F.struct(
-            (F.get(ends, i) - F.length(m["whole"])).alias("start"), F.lit(rank).alias("rank"),
-            F.get(ends, i).alias("end"), m["value"].alias("value"))))
-
-    return F.filter(_with(matches, placed), lambda s: F.length(s["value"]) >= least)
+    none = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,value:string>>)")
+
+    def placed(whole: Column) -> Column:
+        value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
+        # The text behind the last match has no match of its own.
+        before = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(whole))
+        lengths = F.zip_with(before, whole, lambda b, w: F.length(b) + F.length(w))
+        ends = _with(lengths, lambda n: _running(n, lambda a, b: a + b))
+        spans = F.zip_with(F.arrays_zip(whole.alias("whole"), value.alias("value")), ends, lambda m, end: F.struct(
+            (end - F.length(m["whole"])).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), m["value"].alias("value")))
+        # Most texts have no match, and need no more than the one search for it.
+        return F.when(F.size(whole) > 0, F.filter(spans, lambda s: F.length(s["value"]) >= least)).otherwise(none)
+
+    return _with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
 
 def _clear_of(spans: Column, others: Column) -> Column:
