@@ -57,8 +57,9 @@ def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", kee
     groups = (rows.where("alike").groupBy("content").agg(
         F.count(F.lit(1)).alias("group_size"),
         F.min(F.struct(-F.col("chars"), F.col("id").isNull(), F.col("id").alias("id"))).alias("best"))
-        .where("group_size > 1").withColumnRenamed("content", "shared"))
-    rows = rows.join(groups, (F.col("content") == F.col("shared")) & F.col("alike"), "left")
+        .where("group_size > 1").withColumnRenamed("content", "shared")).checkpoint()
+    # Groups are written first: small ones are broadcast, and else Spark can split the rows of a hot text.
+    rows = rows.join(broadcast_if_small(groups, BROADCAST_GROUPS), (F.col("content") == F.col("shared")) & F.col("alike"), "left")
     keep_id = F.when(F.col("shared").isNull(), F.col("id")).otherwise(F.col("best.id"))
     return unboxed(rows, keep_id=keep_id, group_size=F.coalesce("group_size", F.lit(1).cast("long")),
                    kept=keep_id.eqNullSafe(F.col("id")))
