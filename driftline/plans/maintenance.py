@@ -19,7 +19,7 @@ from driftline.plans.clock import newest_instant, resolve_as_of
 from driftline.session import job_folder
 from driftline.sources import storage
 from driftline.sources import tables as stored
-from driftline.streaming.source import run_to_completion
+from driftline.streaming.source import run_to_completion, stored_stream
 
 
 def partition_metric_log(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
@@ -87,7 +87,7 @@ def _stream_log(spark: SparkSession, data_dir: str, log: str, prepare, table: st
                 checkpoint: str) -> None:
     """Stream a stored log into a date table; restarting adds only what is new in the log."""
     schema = stored.read_table(spark, data_dir, log).schema
-    rows = spark.readStream.schema(schema).option("pathGlobFilter", f"{log}.parquet").parquet(data_dir)
+    rows = stored_stream(spark, data_dir, f"{log}.parquet", schema)
     write = lambda batch, _: tables.append_batches(prepare(batch), table, date_column, time_column)
     run_to_completion(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
                       .trigger(availableNow=True).start())

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from driftline.operators import tables
-from driftline.plans import maintenance
+from driftline.plans import maintenance, streams
 from driftline.sources import storage
 from driftline.sources import tables as stored
 from tests.helpers import at
@@ -77,3 +77,12 @@ def test_maintaining_the_logs_again_changes_nothing(spark, tiny, workdir):
     assert storage.read_dated(spark, table).count() == recent.count()
     _append(one.withColumn("batch_id", F.col("batch_id") + 1), table)
     assert storage.read_dated(spark, table).count() == recent.count() + one.count()
+
+
+def test_logs_stored_as_folders_of_files_are_streamed(spark, tiny, workdir):
+    for log in ("metric_log", "anomaly_log", "tx_messages"):
+        stored.read_table(spark, tiny, log).repartition(3).write.parquet(f"{workdir}/data/{log}.parquet")
+    rows = lambda data: sorted(map(tuple, maintenance.maintain_stream_tables(spark, data).collect()))
+    assert rows(f"{workdir}/data") == rows(tiny)
+    landed = [streams.land_events(spark, data).select("msg_offset") for data in (f"{workdir}/data", tiny)]
+    assert landed[0].count() > 0 and landed[0].exceptAll(landed[1]).isEmpty() and landed[1].exceptAll(landed[0]).isEmpty()
