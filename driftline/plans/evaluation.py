@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.operators import evaluation, ingest, profiles, revisions, scoring
+from driftline.session import checkpoint_root
 from driftline.sources import tables
 
 
@@ -48,7 +49,10 @@ def tune_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold that best separates planted outliers from normal spending on the topic,
     for three detectors: each user's ``latest`` stored window, the ``prior`` five minutes, and
     the long-term spending ``profile``."""
-    events = ingest.decode_messages(tables.messages(spark, data_dir))
+    # Each detector reads the events, and decoding costs more than scoring.
+    checkpoint_root(spark)
+    events = ingest.decode_messages(tables.messages(spark, data_dir)).select(
+        "msg_offset", "event_time", "user_id", "amount", "injected_anomaly").checkpoint()
     latest = scoring.score_against_baseline(events, revisions.latest_baseline(tables.metric_log(spark, data_dir)))
     profile = profiles.profile_scores(events, profiles.spending_profiles(tables.events(spark, data_dir)))
     found = None
