@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from driftline.config import WEEKLY, DetectorConfig
 from driftline.operators import corrections, ingest, profiles, revisions, scoring
+from driftline.session import checkpoint_root
 from driftline.sources import tables
 
 DEFAULT = DetectorConfig()
@@ -61,7 +62,10 @@ def batch_score_messages(spark: SparkSession, data_dir: str, cfg: DetectorConfig
 
 def flag_corrections(spark: SparkSession, data_dir: str, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """Which live flags of the captured topic stay, come or go once late events are in."""
-    return corrections.flag_corrections(ingest.decode_messages(tables.messages(spark, data_dir)), cfg)
+    # Decoding costs more than all that follows and is needed several times.
+    checkpoint_root(spark)
+    events = ingest.decode_messages(tables.messages(spark, data_dir)).select("msg_offset", "event_time", "user_id", "amount")
+    return corrections.flag_corrections(events.checkpoint(), cfg)
 
 
 def profile_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import contextlib
 import datetime as dt
 import io
 
-from driftline.plans import baselines, detection, reports
+from driftline.plans import baselines, detection, evaluation, reports
 
 
 def _plan(df) -> str:
@@ -76,3 +76,8 @@ def test_hot_user_spreads_over_all_shuffle_partitions(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", previous)
     assert len(used) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_the_topic_is_decoded_once_for_all_scores(spark, tiny):
+    for job in (detection.flag_corrections, evaluation.tune_detectors):
+        assert "from_json" not in job(spark, tiny)._jdf.queryExecution().toString()
