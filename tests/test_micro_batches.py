@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from driftline.plans import streams
+from driftline.sources import storage
 from driftline.streaming import live
 from driftline.streaming.source import arrivals_stream, run_to_completion
 
@@ -33,3 +35,17 @@ def test_a_half_hour_is_one_trigger_spread_over_several_tasks(spark, workdir):
     run_to_completion(live.start(raw, look, f"{workdir}/checkpoint"))
     assert [row[:3] for row in seen] == [(60, 967_572, 967_572), (60, 967_573, 967_573)]
     assert all(tasks > 1 for *_, tasks in seen)
+
+
+def test_window_state_is_kept_in_two_stores_a_core(spark, workdir):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    _messages(spark).write.parquet(f"{workdir}/data/tx_messages.parquet")
+    spark.conf.set(name, "200")
+    try:
+        streams.stream_late_data(spark, f"{workdir}/data", f"{workdir}/late")
+        assert spark.conf.get(name) == "200"
+    finally:
+        spark.conf.set(name, before)
+    stores = [s for s in storage.list_children(spark, f"{workdir}/late/_checkpoints/metrics/state/0") if s.isdigit()]
+    assert len(stores) == 2 * spark.sparkContext.defaultParallelism
