@@ -9,6 +9,7 @@ scores by construction, and a replayed micro-batch adds nothing to any table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from driftline.operators.scoring import score_against_baseline, score_event_time
 from driftline.operators.tables import append_batches, upsert_baselines
 from driftline.operators.windows import stats_of_windows, windows_of
 from driftline.schemas import LANDED_TABLE
+from driftline.session import partitions_by_cores
 from driftline.sources import storage
 from driftline.streaming.detector import DetectorPaths
 
@@ -59,8 +61,11 @@ def detector_batch_writer(paths: DetectorPaths, cfg: DetectorConfig = DEFAULT,
         raise ValueError(f"unknown baseline {baseline!r}; use 'prior' or 'newest'")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        with partitions_by_cores(batch.sparkSession):
+            if not batch.isEmpty():
+                detect(batch, batch_id)
+
+    def detect(batch: DataFrame, batch_id: int) -> None:
         spark, number = batch.sparkSession, F.lit(batch_id)
         classified = classify_messages(batch).persist()
         events = valid_events(classified).persist()
@@ -70,7 +75,7 @@ def detector_batch_writer(paths: DetectorPaths, cfg: DetectorConfig = DEFAULT,
             append_batches(events.withColumn("batch_id", number), paths.landed, "event_date", "event_time")
             near = landed_near(spark, paths.landed, events, batch_id, cfg).persist()
             stamp = [F.current_timestamp().alias("inserted_at"), number.alias("batch_id")]
-            changed = stats_of_windows(near, windows_of(events, cfg), cfg).select("*", *stamp).persist()
+            changed = stats_of_windows(near, windows_of(events, cfg), replace(cfg, pane_preaggregation=False)).select("*", *stamp).persist()
             append_batches(changed, paths.revisions, "metric_date", "window_start")
             if baseline == "newest":
                 scored = score_against_baseline(events, upsert_baselines(changed, paths.snapshot), cfg)

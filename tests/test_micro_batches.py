@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from driftline.plans import streams
 from driftline.sources import storage
 from driftline.streaming import live
+from driftline.streaming.detector import DetectorPaths
 from driftline.streaming.source import arrivals_stream, run_to_completion
 
 HALF_HOUR = 30 * 60_000_000
@@ -49,3 +50,16 @@ def test_window_state_is_kept_in_two_stores_a_core(spark, workdir):
         spark.conf.set(name, before)
     stores = [s for s in storage.list_children(spark, f"{workdir}/late/_checkpoints/metrics/state/0") if s.isdigit()]
     assert len(stores) == 2 * spark.sparkContext.defaultParallelism
+
+
+def test_the_detector_shuffles_a_micro_batch_by_cores(spark, workdir):
+    name, most = "spark.sql.shuffle.partitions", 2 * spark.sparkContext.defaultParallelism
+    before, seen = spark.conf.get(name), []
+    spark.conf.set(name, "200")
+    try:
+        writer = live.detector_batch_writer(
+            DetectorPaths(workdir), after=lambda batch, _: seen.append(int(batch.sparkSession.conf.get(name))))
+        writer(_messages(spark), 0)
+        assert seen == [most] and spark.conf.get(name) == "200"
+    finally:
+        spark.conf.set(name, before)
