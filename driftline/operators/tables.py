@@ -30,12 +30,13 @@ def partitioned_copy(rows: DataFrame, root: str, time_column: str, date_column:
 
 
 def compact(root: str, date_column: str, key: str, time_column: str, max_files: int = 1,
-            target_file_bytes: int = 512 << 20, spark=None) -> DataFrame:
+            target_file_bytes: int = 128 << 20, spark=None) -> DataFrame:
     """Rewrite the dates of a date table that have more files than their size needs into few large
     files; other dates are left as they are.
 
     A date needs a file for every ``target_file_bytes``, and ``max_files`` at least. One
-    more is accepted, as a date can begin in one task's file and end in the next. The
+    more is accepted, as a date can begin in one task's file and end in the next. A task
+    sorts the rows of one file, which take several times their stored size in memory. The
     number of output tasks follows the size of the rewritten dates, from file metadata.
     The new generations become visible together, and batches that a stream adds
     meanwhile stay.

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from driftline.operators import tables
 from driftline.plans import streams
 from driftline.sources import storage
 from driftline.streaming import live
@@ -63,3 +64,13 @@ def test_the_detector_shuffles_a_micro_batch_by_cores(spark, workdir):
         assert seen == [most] and spark.conf.get(name) == "200"
     finally:
         spark.conf.set(name, before)
+
+
+def test_a_compaction_task_sorts_128_mb_of_files(spark, workdir, monkeypatch):
+    rows = spark.sql("SELECT 'u' AS user_id, timestamp '2024-01-01' AS window_start, date '2024-01-01' AS metric_date")
+    storage.append_generation(rows, workdir, "metric_date")
+    tasks, clustered = [], storage.clustered
+    monkeypatch.setattr(storage, "dated_files", lambda *_: {"2024-01-01": [64 << 20] * 16})
+    monkeypatch.setattr(storage, "clustered", lambda *args: tasks.append(args[-1]) or clustered(*args))
+    assert tables.compact(workdir, "metric_date", "user_id", "window_start", spark=spark).count() == 1
+    assert tasks == [8]
