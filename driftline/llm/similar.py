@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from driftline.llm.components import components
 from driftline.llm.frames import broadcast_if_small
@@ -32,6 +32,8 @@ COMMON = 1 << 17
 BROADCAST_IDS = 100_000
 #: Fewest 64-bit numbers in a set's parity map. Larger sets have maps of at least a bit for each n-gram.
 LEAST_MAP = 8
+#: Lists of a set that its rows in later lists remember. More would save few meetings and make these rows longer.
+FIRST_LISTS = 8
 
 
 def ngram_set(text: bytes | None, size: int = NGRAM) -> np.ndarray:
@@ -135,13 +137,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     placed = lists.where("length > 2").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
     heads = groups.toDF("typical_set", "typical_group")
     placed = placed.join(heads, F.col("typical.set") == heads["typical_set"], "left").select(
-        "gram", F.struct("set", "n", "place", "group").alias("s"),
-        (F.col("group") != F.coalesce("typical_group", "typical.set")).alias("outside")).checkpoint()
-    outside = placed.where("outside").select("gram", F.col("s").alias("o"))
-    s, o = F.col("s"), F.col("o")
-    rest = outside.join(placed, "gram").where(
-        (s["group"] != o["group"]) & (~F.col("outside") | (s["set"] < o["set"])) & _overlap_possible(s, o, percent)
-    ).select(*_ordered(o["set"], s["set"])).distinct().join(first, ["a", "b"], "left_anti")
+        "gram", "set", "n", "place", "group", (F.col("group") != F.coalesce("typical_group", "typical.set")).alias("outside"))
+    rest = _meetings(placed, percent).distinct().join(first, ["a", "b"], "left_anti")
     links = links.union(_verified(rest, members, sets, texts, size, percent))
     joined = components(links).toDF("set", "group").checkpoint()
     names = joined.join(sets, "set").groupBy("group").agg(F.min("id").alias("component")).checkpoint()
@@ -151,6 +148,24 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _meetings(placed: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of sets in different groups that meet in a list, at least one of them ``outside`` there.
+
+    Sets that are almost similar enough share very many lists. Each row knows the first few
+    lists of its set, and a pair that shares one of those does not meet again in later lists.
+    """
+    by_place = Window.partitionBy("set").orderBy("place")
+    earlier = F.collect_list(F.when(F.col("number") <= FIRST_LISTS, F.col("gram"))).over(
+        by_place.rowsBetween(Window.unboundedPreceding, -1))
+    placed = placed.withColumn("number", F.row_number().over(by_place)).withColumn("earlier", earlier).select(
+        "gram", F.struct("set", "n", "place", "group", "earlier").alias("s"), "outside").checkpoint()
+    outside = placed.where("outside").select("gram", F.col("s").alias("o"))
+    s, o = F.col("s"), F.col("o")
+    return outside.join(placed, "gram").where(
+        (s["group"] != o["group"]) & (~F.col("outside") | (s["set"] < o["set"])) & _overlap_possible(s, o, percent)
+        & ~F.arrays_overlap(s["earlier"], o["earlier"])).select(*_ordered(o["set"], s["set"]))
+
+
 def _described(texts: DataFrame, size: int) -> DataFrame:
     """The size ``n``, id and parity map of every document's set, and, ``counted``, n-grams with their counts ``n``.
 
